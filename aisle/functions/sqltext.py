@@ -16,3 +16,10 @@ def ratio_sql(num: str, den: str, digits: int, factor: int = 1) -> str:
     return (f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL ELSE "
             f"CAST(sign({n}) * sign({d}) * ((2 * abs({n}) * {scale} + abs({d})) // (2 * abs({d}))) AS DOUBLE)"
             f" / {float(10 ** digits)} END)")
+
+
+def key_sql(*exprs: str) -> str:
+    """SQL for ``surrogate_key``: 60 bits of the SHA-256 of the key's text."""
+    parts = ", ".join(f"coalesce(CAST(({e}) AS VARCHAR), chr(0))" for e in exprs)
+    text = f"concat_ws(chr(1), {parts})"
+    return f"CAST(('0x' || substr(sha256({text}), 1, 15)) AS BIGINT)"
