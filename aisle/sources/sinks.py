@@ -83,3 +83,20 @@ def replace_table(df: DataFrame, path: str, staging: str) -> DataFrame:
     df.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def upsert_partitions(updates: DataFrame, path: str, staging: str, merge, partition_col: str) -> DataFrame:
+    """Merge ``updates`` into the partitioned table at ``path``, rewriting only touched partitions.
+
+    ``merge(existing, updates)`` returns the new content of the touched
+    partitions. It is computed in full into ``staging`` first; only then are the
+    touched partitions of ``path`` replaced, so a failure leaves the target as it was.
+    """
+    spark = updates.sparkSession
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return spark.read.parquet(path)
+    existing = spark.read.parquet(path).filter(F.col(partition_col).isin(touched))
+    merge(existing, updates).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    write_partitioned(spark.read.parquet(staging), path, partition_col, replace_values=touched)
+    return spark.read.parquet(path)
