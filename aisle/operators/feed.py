@@ -35,16 +35,23 @@ def _hours(x) -> dt.timedelta:
     return x if isinstance(x, dt.timedelta) else dt.timedelta(hours=float(x))
 
 
+# Columns that order copies landed at the same time, so that the chosen copy
+# does not depend on how rows are split into partitions or batches.
+TIE_BREAK = ["source_file", "event_ts", "total_amount", "status", "payment_method", "customer_id", "loyalty_card",
+             "store_id"]
+
+
 def latest_copies(feed: DataFrame) -> DataFrame:
     """One row per ``transaction_id``: its copy with the greatest ``load_timestamp``."""
-    w = Window.partitionBy("transaction_id").orderBy(F.col("load_timestamp").desc(), F.col("source_file").desc(),
-                                                     F.col("event_ts").desc())
+    w = Window.partitionBy("transaction_id").orderBy(F.col("load_timestamp").desc(),
+                                                     *[F.col(c).desc_nulls_last() for c in TIE_BREAK])
     return feed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def first_copies(feed: DataFrame) -> DataFrame:
     """One row per ``transaction_id``: its first landed copy (smallest ``load_timestamp``)."""
-    w = Window.partitionBy("transaction_id").orderBy("load_timestamp", "source_file", "event_ts")
+    w = Window.partitionBy("transaction_id").orderBy("load_timestamp",
+                                                     *[F.col(c).asc_nulls_first() for c in TIE_BREAK])
     return feed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
