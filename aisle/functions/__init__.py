@@ -2,9 +2,13 @@
 
 from aisle.functions.columns import (
     blank_to_null,
+    cents,
+    from_cents,
     hour_of_day,
     is_blank,
     line_amount,
+    line_cents,
+    money_sum,
     month_start,
     quarter_start,
     round_div,

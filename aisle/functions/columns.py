@@ -102,3 +102,28 @@ def surrogate_key(*cols) -> Column:
     parts = [F.coalesce(_col(c).cast("string"), F.lit("\u0000")) for c in cols]
     text = F.concat_ws("\u0001", *parts)
     return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
+
+
+def cents(c) -> Column:
+    """A money value with two decimals as a whole number of cents (LONG), exactly.
+
+    Sums, windows and shuffles of LONG cents stay in Spark's fixed-width fast
+    path, where wide decimals would go through arbitrary-precision arithmetic.
+    With ANSI mode an overflow fails the job instead of wrapping.
+    """
+    return (_col(c) * 100).cast("long")
+
+
+def line_cents(quantity="quantity", unit_price="unit_price") -> Column:
+    """Line value ``quantity * unit_price`` in cents (LONG)."""
+    return _col(quantity).cast("long") * cents(unit_price)
+
+
+def from_cents(c, precision: int = 38) -> Column:
+    """A LONG number of cents back as DECIMAL(precision, 2)."""
+    return (_col(c).cast("decimal(20,0)") / F.lit(100).cast("decimal(3,0)")).cast(f"decimal({precision},2)")
+
+
+def money_sum(c, precision: int = 38) -> Column:
+    """Exact sum of a two-decimal money column, as DECIMAL(precision, 2)."""
+    return from_cents(F.sum(cents(c)), precision)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from aisle.functions import is_blank, line_amount, round_div
+from aisle.functions import from_cents, is_blank, line_cents, money_sum, round_div
 from aisle.operators.sales import valid_sales
 
 UNKNOWN_CUSTOMER = "CUST_00000"
@@ -78,10 +78,10 @@ def header_line_totals(tx: DataFrame, lines: DataFrame) -> DataFrame:
     so the join reuses the aggregation's partitioning and sees one row per id.
     """
     heads = tx.groupBy("transaction_id").agg(
-        F.sum("total_amount").cast("decimal(18,2)").alias("header_total"),
+        money_sum("total_amount", 18).alias("header_total"),
         F.first("status").alias("status"))
     lsum = lines.groupBy("transaction_id").agg(
-        F.sum(line_amount()).cast("decimal(38,2)").alias("line_total"),
+        from_cents(F.sum(line_cents()), 38).alias("line_total"),
         F.max(F.coalesce("was_on_promo", F.lit(False))).alias("has_promo"),
         F.count(F.lit(1)).alias("line_rows"))
     return (heads.withColumn("in_headers", F.lit(True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisle.functions import line_amount
+from aisle.functions import cents, from_cents, line_cents
 from aisle.operators.audit import UNKNOWN_CUSTOMER
 from aisle.operators.sales import DEFAULT_EXCLUDED
 
@@ -43,25 +43,24 @@ def explain_gmv_difference(tx: DataFrame, lines: DataFrame, excluded_stores=DEFA
     row. ``fan_out`` is what summing a header amount on each of its lines would
     add. Lines are summed per sale first, so the header join sees one row per sale.
     """
-    per_sale = lines.groupBy("transaction_id").agg(F.sum(line_amount()).alias("_lines"),
+    per_sale = lines.groupBy("transaction_id").agg(F.sum(line_cents()).alias("_lines"),
                                                    F.count(F.lit(1)).alias("_n"))
     s = tx.join(per_sale, "transaction_id", "left").withColumn("_lines", F.coalesce("_lines", F.lit(0)))
     s = s.withColumn("_n", F.coalesce("_n", F.lit(0)))
     completed = F.col("status").eqNullSafe("COMPLETED")
     excluded = (F.col("store_id").isin(list(excluded_stores)) if excluded_stores else F.lit(False))
     valid = completed & (F.col("total_amount") > 0) & ~F.coalesce(excluded, F.lit(False))
-    zero = F.lit(0).cast("decimal(38,2)")
-
-    def total(cond, value):
-        return F.coalesce(F.sum(F.when(cond, value)), zero).cast("decimal(38,2)")
+    def total(cond, value_cents, precision=38):
+        return from_cents(F.coalesce(F.sum(F.when(cond, value_cents)), F.lit(0)), precision)
 
+    amount = cents("total_amount")
     out = s.groupBy("store_id", "transaction_date").agg(
-        total(valid, F.col("total_amount")).cast("decimal(28,2)").alias("header_gmv"),
+        total(valid, amount, 28).alias("header_gmv"),
         total(F.lit(True), F.col("_lines")).alias("line_gmv"),
         total(valid, F.col("_lines")).alias("_valid_lines"),
         total(~completed, F.col("_lines")).alias("returns"),
         total(completed & ~valid, F.col("_lines")).alias("exclusions"),
-        total(valid, F.col("total_amount") * (F.col("_n") - 1)).alias("fan_out"))
+        total(valid, amount * (F.col("_n") - 1)).alias("fan_out"))
     return out.select("store_id", "transaction_date", "header_gmv", "line_gmv",
                       (F.col("_valid_lines") - F.col("header_gmv")).cast("decimal(38,2)").alias("measure"),
                       "returns", "exclusions", "fan_out")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisle.functions import line_amount, month_start, quarter_start, round_div, week_start
+from aisle.functions import from_cents, line_cents, money_sum, month_start, quarter_start, round_div, week_start
 from aisle.operators.sales import DEFAULT_EXCLUDED, UNKNOWN_VENDOR, valid_lines, valid_sales
 
 # Minimum average ticket by store format.
@@ -48,7 +48,7 @@ def kpi_gmv_per_sqm(tx: DataFrame, stores: DataFrame, percentile: float = 0.25,
     """Weekly header GMV per m² of each store against its format's weekly P25."""
     weekly = (valid_sales(tx, excluded_stores)
               .groupBy("store_id", week_start("transaction_date").alias("week_start"))
-              .agg(F.sum("total_amount").cast("decimal(28,2)").alias("gmv")))
+              .agg(money_sum("total_amount", 28).alias("gmv")))
     out = (weekly.join(stores.select("store_id", "format", "size_sqm"), "store_id")
            .withColumn("gmv_per_sqm", round_div("gmv", "size_sqm", 2)))
     out = out.withColumn("format_p25", F.percentile("gmv_per_sqm", percentile)
@@ -62,7 +62,7 @@ def kpi_comp_growth(tx: DataFrame, stores: DataFrame, grain: str = "month", min_
     """Growth on the same period a year before, for stores open ``min_tenure_months`` at period start."""
     per = (valid_sales(tx, excluded_stores)
            .groupBy("store_id", _period(grain).alias("period_start"))
-           .agg(F.sum("total_amount").alias("gmv")))
+           .agg(money_sum("total_amount", 28).alias("gmv")))
     prior = per.select("store_id", F.add_months("period_start", 12).alias("period_start"),
                        F.col("gmv").alias("gmv_prior"))
     both = per.join(prior, ["store_id", "period_start"], "full")
@@ -85,7 +85,7 @@ def kpi_average_ticket(tx: DataFrame, stores: DataFrame, grain: str = "week", ta
     rows = tx.filter((F.col("total_amount") != 0) & ~F.col("status").eqNullSafe("RETURNED"))
     # transaction_id is unique in the headers, so counting ids counts distinct sales.
     per = rows.groupBy("store_id", _period(grain).alias("period_start")).agg(
-        F.count("transaction_id").cast("long").alias("sales"), F.sum("total_amount").alias("_amt"))
+        F.count("transaction_id").cast("long").alias("sales"), money_sum("total_amount", 28).alias("_amt"))
     out = (per.join(stores.select("store_id", "format"), "store_id", "left")
            .withColumn("avg_ticket", round_div("_amt", "sales", 2)))
     meets = _lookup("format", targets, lambda t: F.col("avg_ticket") > t)
@@ -130,7 +130,7 @@ def _period_item_totals(tx, lines, products, grain, excluded_stores, key_cols):
     """Units, line GMV and cost per item and period, summed before joining products."""
     vl = valid_lines(tx, lines, excluded_stores, header_cols=("transaction_date",))
     items = vl.groupBy("item_id", _period(grain).alias("period_start")).agg(
-        F.sum("quantity").cast("long").alias("units"), F.sum(line_amount()).alias("gmv"))
+        F.sum("quantity").cast("long").alias("units"), from_cents(F.sum(line_cents()), 38).alias("gmv"))
     return (items.join(products.select("item_id", "cost", *key_cols), "item_id")
             .withColumn("cost", F.coalesce(F.col("units").cast("decimal(20,0)") * F.col("cost"), F.lit(0))))
 

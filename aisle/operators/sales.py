@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisle.functions import line_amount, month_start, round_div
+from aisle.functions import cents, from_cents, line_cents, month_start, money_sum, round_div
 
 # Store left out of the analysis by default: it sold before its opening date
 # and sits in both arms of the A/B test.
@@ -64,8 +64,8 @@ def comp_sales(tx: DataFrame, stores: DataFrame, year: int = 2025, months=(1, 6)
     sales = (valid_sales(tx, excluded_stores)
              .filter(d.between(pri_lo, pri_hi) | d.between(cur_lo, cur_hi)))
     per_store = sales.groupBy("store_id").agg(
-        F.sum(F.when(d <= pri_hi, F.col("total_amount")).otherwise(F.lit(0))).cast("decimal(28,2)").alias("gmv_prior"),
-        F.sum(F.when(d >= cur_lo, F.col("total_amount")).otherwise(F.lit(0))).cast("decimal(28,2)").alias("gmv_current"))
+        from_cents(F.sum(F.when(d <= pri_hi, cents("total_amount")).otherwise(F.lit(0))), 28).alias("gmv_prior"),
+        from_cents(F.sum(F.when(d >= cur_lo, cents("total_amount")).otherwise(F.lit(0))), 28).alias("gmv_current"))
     eligible = stores.filter(F.col("opening_date") <= cutoff)
     if excluded_stores:
         eligible = eligible.filter(~F.col("store_id").isin(list(excluded_stores)))
@@ -97,7 +97,7 @@ def store_productivity(tx: DataFrame, stores: DataFrame, start="2025-04-01", end
         F.col("transaction_date").between(_date(start), _date(end)))
     # transaction_id is unique in the headers, so counting ids counts distinct sales.
     per_store = sales.groupBy("store_id").agg(
-        F.sum("total_amount").cast("decimal(28,2)").alias("gmv"),
+        money_sum("total_amount", 28).alias("gmv"),
         F.count("transaction_id").cast("long").alias("tx_count"))
     out = (per_store.join(stores.select("store_id", "store_name", "country", "format", "size_sqm"),
                           "store_id")
@@ -128,13 +128,13 @@ def cohort_retention(tx: DataFrame, offsets=(0, 1, 2, 3, 6)) -> DataFrame:
     """
     cm = (loyalty_sales(tx)
           .groupBy("customer_id", month_start("transaction_date").alias("month"))
-          .agg(F.sum("total_amount").alias("spend")))
+          .agg(F.sum(cents("total_amount")).alias("spend_cents")))
     cm = cm.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     cm = cm.withColumn("n", F.months_between("month", "cohort_month").cast("int"))
     aggs = [F.count_if(F.col("n") == 0).cast("long").alias("cohort_size")]
     for k in offsets:
         aggs.append(F.count_if(F.col("n") == k).alias(f"_c{k}"))
-        aggs.append(F.sum(F.when(F.col("n") == k, F.col("spend"))).alias(f"_s{k}"))
+        aggs.append(from_cents(F.sum(F.when(F.col("n") == k, F.col("spend_cents"))), 38).alias(f"_s{k}"))
     per_cohort = cm.groupBy("cohort_month").agg(*aggs)
     cols = [F.col("cohort_month"), F.col("cohort_size")]
     for k in offsets:
@@ -147,7 +147,7 @@ def _item_totals(lines: DataFrame, keys=()) -> DataFrame:
     """Units and line GMV per item (and extra keys), pre-aggregated before any join."""
     return lines.groupBy("item_id", *keys).agg(
         F.sum("quantity").cast("long").alias("units"),
-        F.sum(line_amount()).cast("decimal(38,2)").alias("gmv"))
+        from_cents(F.sum(line_cents()), 38).alias("gmv"))
 
 
 def vendor_gmroi(tx: DataFrame, lines: DataFrame, products: DataFrame, vendors: DataFrame,
@@ -178,11 +178,11 @@ def vendor_gmroi(tx: DataFrame, lines: DataFrame, products: DataFrame, vendors:
 
 
 def daily_item_sales(tx: DataFrame, lines: DataFrame, excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
-    """Units and line GMV per store, item and selling day of valid sales."""
+    """Units and line GMV (in cents) per store, item and selling day of valid sales."""
     joined = valid_lines(tx, lines, excluded_stores, header_cols=("store_id", "transaction_date"))
     return joined.groupBy("store_id", "item_id", "transaction_date").agg(
         F.sum("quantity").cast("long").alias("units"),
-        F.sum(line_amount()).cast("decimal(38,2)").alias("gmv"))
+        F.sum(line_cents()).alias("gmv_cents"))
 
 
 def stockout_gaps(tx: DataFrame, lines: DataFrame, products: DataFrame, min_gap_days: int = 3,
@@ -202,7 +202,7 @@ def stockout_gaps(tx: DataFrame, lines: DataFrame, products: DataFrame, min_gap_
             .withColumn("gap_end", F.lead("transaction_date").over(w))
             .withColumn("_n", F.count(F.lit(1)).over(band))
             .withColumn("_u", F.sum("units").over(band))
-            .withColumn("_g", F.sum("gmv").over(band))
+            .withColumn("_g", from_cents(F.sum("gmv_cents").over(band), 38))
             .withColumn("gap_days", (F.datediff("gap_end", "transaction_date") - 1).cast("int"))
             .filter(F.col("gap_days") >= min_gap_days))
     out = (gaps.select(
@@ -235,14 +235,14 @@ def promo_uplift(tx: DataFrame, lines: DataFrame, products: DataFrame,
     vl = vl.join(products.select("item_id", "category"), "item_id")
     basket = vl.groupBy("transaction_id", "category").agg(
         F.first("_promo").alias("promo"),
-        F.sum(line_amount()).alias("spend"),
+        F.sum(line_cents()).alias("spend_cents"),
         F.sum("quantity").cast("long").alias("units"))
     p, np_ = F.col("promo"), ~F.col("promo")
     per_cat = basket.groupBy("category").agg(
         F.count_if(p).cast("long").alias("tx_promo"),
         F.count_if(np_).cast("long").alias("tx_no_promo"),
-        F.sum(F.when(p, F.col("spend"))).alias("_sp"),
-        F.sum(F.when(np_, F.col("spend"))).alias("_sn"),
+        from_cents(F.sum(F.when(p, F.col("spend_cents"))), 38).alias("_sp"),
+        from_cents(F.sum(F.when(np_, F.col("spend_cents"))), 38).alias("_sn"),
         F.sum(F.when(p, F.col("units"))).alias("_up"),
         F.sum(F.when(np_, F.col("units"))).alias("_un"))
     out = per_cat.select(
