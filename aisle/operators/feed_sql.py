@@ -9,6 +9,15 @@ from aisle.operators.sales_sql import (COHORT_RETENTION_SQL, COMP_SALES_SQL, PRO
                                        STOCKOUT_GAPS_SQL, STORE_PRODUCTIVITY_SQL, VENDOR_GMROI_SQL)
 
 
+HOURLY_SALES_SQL = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+             ORDER BY load_timestamp, {tie}) AS rn FROM pos_feed) WHERE rn = 1)
+SELECT store_id, date_trunc('hour', timezone('UTC', event_ts)) AS hour_start, CAST(COUNT(*) AS BIGINT) AS sales,
+       CAST(SUM(total_amount) AS DECIMAL(28,2)) AS amount, MAX(load_timestamp) AS last_load
+FROM f GROUP BY ALL
+""".replace("{tie}", ", ".join(f"{c} NULLS FIRST" for c in (
+    "source_file", "event_ts", "total_amount", "status", "payment_method", "customer_id", "loyalty_card", "store_id")))
+
 SETTLED_SALES_SQL = """
 WITH s AS (SELECT * FROM pos_feed WHERE load_timestamp < TIMESTAMPTZ '2025-07-28 09:00:00+00'),
 r AS (SELECT *, row_number() OVER (PARTITION BY transaction_id

@@ -8,6 +8,16 @@ from aisle.functions.sqltext import key_sql as _k
 
 _BLANK = "(customer_id IS NULL OR trim(customer_id, ' \t') = '')"
 
+DIM_DATE_SQL = """
+WITH span AS (SELECT MIN(transaction_date) AS lo, MAX(transaction_date) AS hi FROM tx_headers),
+d AS (SELECT CAST(x AS DATE) AS full_date FROM span,
+      generate_series(CAST(span.lo AS TIMESTAMP), CAST(span.hi AS TIMESTAMP), INTERVAL 1 DAY) t(x))
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date, day(full_date) AS day,
+       month(full_date) AS month, year(full_date) AS year, quarter(full_date) AS quarter,
+       weekofyear(full_date) AS week_of_year, isodow(full_date) >= 6 AS is_weekend
+FROM d
+"""
+
 DIM_STORE_SQL = f"""
 SELECT {_k('store_id')} AS store_key, * FROM stores
 UNION ALL SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL

@@ -9,6 +9,7 @@ from aisle.operators import audit, feed, governance, merge, model, sales
 from aisle.session import run_dir
 from aisle.sources.sinks import upsert_partitions, write_partitioned
 from aisle.sources.tables import read_table, read_tables
+from aisle.streaming.feed_streams import hourly_sales
 
 
 def _t(spark, folder, *names):
@@ -47,6 +48,12 @@ def run_store_feed_monitor(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/alerts")
 
 
+def run_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly sales per store from the feed's first copies, computed in one batch."""
+    (f,) = _t(spark, folder, "pos_feed")
+    return hourly_sales(feed.first_copies(f))
+
+
 def run_approx_monthly_active_loyal(spark: SparkSession, folder: str) -> DataFrame:
     (tx,) = _t(spark, folder, "tx_headers")
     return feed.approx_monthly_active_loyal(tx)

@@ -14,6 +14,7 @@ from aisle.sources.tables import SCHEMAS, read_table
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
+    ("hourly_sales", j.run_hourly_sales, feed_sql.HOURLY_SALES_SQL, ["store_id", "hour_start"]),
     ("settled_sales", j.run_settled_sales, feed_sql.SETTLED_SALES_SQL, ["transaction_id"]),
     ("data_freshness", j.run_data_freshness, feed_sql.DATA_FRESHNESS_SQL, None),
     ("hourly_expected_volume", j.run_hourly_expected_volume, feed_sql.HOURLY_EXPECTED_VOLUME_SQL,

@@ -14,6 +14,7 @@ from aisle.sources.tables import SCHEMAS
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
+    ("dim_date", star.run_dim_date, model_sql.DIM_DATE_SQL, ["date_key"]),
     ("dim_store", star.run_dim_store, model_sql.DIM_STORE_SQL, ["store_id"]),
     ("dim_product", star.run_dim_product, model_sql.DIM_PRODUCT_SQL, ["item_id"]),
     ("dim_vendor", star.run_dim_vendor, model_sql.DIM_VENDOR_SQL, ["vendor_id"]),
