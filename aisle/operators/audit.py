@@ -77,9 +77,7 @@ def header_line_totals(tx: DataFrame, lines: DataFrame) -> DataFrame:
     Both sides are summed by ``transaction_id`` before a full outer join on it,
     so the join reuses the aggregation's partitioning and sees one row per id.
     """
-    heads = tx.groupBy("transaction_id").agg(
-        money_sum("total_amount", 18).alias("header_total"),
-        F.first("status").alias("status"))
+    heads = tx.groupBy("transaction_id").agg(money_sum("total_amount", 18).alias("header_total"))
     lsum = lines.groupBy("transaction_id").agg(
         from_cents(F.sum(line_cents()), 38).alias("line_total"),
         F.max(F.coalesce("was_on_promo", F.lit(False))).alias("has_promo"),
@@ -299,7 +297,11 @@ def audit_findings(tx: DataFrame, lines: DataFrame, stores: DataFrame, products:
 def audit_report(tx: DataFrame, lines: DataFrame, stores: DataFrame, products: DataFrame,
                  vendors: DataFrame, promos: DataFrame, start="2024-01-01", end="2025-06-30") -> DataFrame:
     """One row per check: affected rows (stores for the last three), action and pass flag."""
-    found = audit_findings(tx, lines, stores, products, vendors, promos, start, end)
+    return summarize_findings(audit_findings(tx, lines, stores, products, vendors, promos, start, end))
+
+
+def summarize_findings(found: dict[str, DataFrame]) -> DataFrame:
+    """The audit report from the detail rows of each check."""
     counts = {
         "duplicate_header_id": found["duplicate_header_id"].agg(
             F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("n")),

@@ -182,19 +182,25 @@ def _default_as_of(tx: DataFrame, excluded_stores) -> F.Column:
     return valid_sales(tx, excluded_stores).agg(F.max("transaction_date").alias("as_of"))
 
 
+def default_as_of(tx: DataFrame, excluded_stores=DEFAULT_EXCLUDED):
+    """The latest transaction date of valid sales (one small aggregate)."""
+    return _default_as_of(tx, excluded_stores).first().as_of
+
+
 def kpi_stockout_rate(tx: DataFrame, lines: DataFrame, as_of=None, min_gap_days: int = 3,
                       target_pct: float = 2, critical_pct: float = 5,
-                      excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+                      excluded_stores=DEFAULT_EXCLUDED, days: DataFrame | None = None) -> DataFrame:
     """Weekly share of active store-item pairs with a stock-out day in the week.
 
     No store-item-week grid is built. Each pair's stock-out ranges become week
     ranges, made disjoint per pair, and each range adds +1 at its first week and
     -1 after its last; a running sum over the weeks gives the pairs in stock-out
     per week, and the same over first selling weeks gives the active pairs.
+    ``days`` may pass in ``selling_days`` already built for other KPIs.
     """
-    days = selling_days(tx, lines, excluded_stores)
+    days = days if days is not None else selling_days(tx, lines, excluded_stores)
     if as_of is None:
-        as_of = _default_as_of(tx, excluded_stores).first().as_of
+        as_of = default_as_of(tx, excluded_stores)
     iv = stockout_intervals(days, as_of, min_gap_days)
     pair_w = Window.partitionBy("store_id", "item_id").orderBy("start")
     ranges = (iv.filter(F.col("start").isNotNull())
@@ -222,16 +228,16 @@ def kpi_stockout_rate(tx: DataFrame, lines: DataFrame, as_of=None, min_gap_days:
 
 
 def daily_store_stockout(tx: DataFrame, lines: DataFrame, as_of=None, min_gap_days: int = 3,
-                         excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+                         excluded_stores=DEFAULT_EXCLUDED, days: DataFrame | None = None) -> DataFrame:
     """Per store and day from its first selling day to ``as_of``: active pairs and pairs in stock-out.
 
     Counts come from +1/-1 deltas at range ends and first selling days, summed
     along a store-day calendar, so the work grows with stores times days and with
     the number of ranges, never with stores times items times days.
     """
-    days = selling_days(tx, lines, excluded_stores)
+    days = days if days is not None else selling_days(tx, lines, excluded_stores)
     if as_of is None:
-        as_of = _default_as_of(tx, excluded_stores).first().as_of
+        as_of = default_as_of(tx, excluded_stores)
     iv = stockout_intervals(days, as_of, min_gap_days)
     ranges = iv.filter(F.col("start").isNotNull())
     deltas = (ranges.select("store_id", F.col("start").alias("day"), F.lit(1).alias("d"))

@@ -10,7 +10,7 @@ from aisle.operators import checks, kpis
 from aisle.operators.checks import NO_CATEGORY
 
 
-def kpi_rows(tables: dict[str, DataFrame], as_of=None) -> dict[str, DataFrame]:
+def kpi_rows(tables: dict[str, DataFrame], as_of=None, days=None) -> dict[str, DataFrame]:
     """The eight KPIs at their defaults, by KPI name."""
     tx, lines, stores = tables["tx_headers"], tables["tx_lines"], tables["stores"]
     products, vendors = tables["products"], tables["vendor_master"]
@@ -20,15 +20,15 @@ def kpi_rows(tables: dict[str, DataFrame], as_of=None) -> dict[str, DataFrame]:
         "kpi_average_ticket": kpis.kpi_average_ticket(tx, stores, grain="week"),
         "kpi_loyalty_retention": kpis.kpi_loyalty_retention(tx),
         "kpi_vendor_gmroi": kpis.kpi_vendor_gmroi(tx, lines, products, vendors),
-        "kpi_stockout_rate": kpis.kpi_stockout_rate(tx, lines, as_of=as_of),
+        "kpi_stockout_rate": kpis.kpi_stockout_rate(tx, lines, as_of=as_of, days=days),
         "kpi_loyalty_penetration": kpis.kpi_loyalty_penetration(tx, stores),
         "kpi_category_margin": kpis.kpi_category_margin(tx, lines, products),
     }
 
 
-def alert_rows(tables: dict[str, DataFrame], k: dict[str, DataFrame], as_of=None) -> DataFrame:
+def alert_rows(tables: dict[str, DataFrame], k: dict[str, DataFrame], as_of=None, days=None) -> DataFrame:
     """All bad-data alerts over the KPIs, in the common alert shape."""
-    daily = kpis.daily_store_stockout(tables["tx_headers"], tables["tx_lines"], as_of=as_of)
+    daily = kpis.daily_store_stockout(tables["tx_headers"], tables["tx_lines"], as_of=as_of, days=days)
     parts = [
         checks.check_gmv_drop(k["kpi_gmv_per_sqm"]),
         checks.check_identical_growth(k["kpi_comp_growth"]),
@@ -52,8 +52,15 @@ def _row(df, kpi, entity, period, value):
 
 
 def kpi_scorecard(tables: dict[str, DataFrame], as_of=None) -> tuple[DataFrame, DataFrame]:
-    """The scorecard (one row per KPI, entity and period) and the alerts behind it."""
-    k = kpi_rows(tables, as_of)
+    """The scorecard (one row per KPI, entity and period) and the alerts behind it.
+
+    The stock-out KPI and its spike check share one selling-day table and one
+    ``as_of``, so Spark plans their common part once.
+    """
+    if as_of is None:
+        as_of = kpis.default_as_of(tables["tx_headers"])
+    days = kpis.selling_days(tables["tx_headers"], tables["tx_lines"])
+    k = kpi_rows(tables, as_of, days)
     c = F.col
     rows = [
         _row(k["kpi_gmv_per_sqm"], "kpi_gmv_per_sqm", c("store_id"), c("week_start"), c("gmv_per_sqm")),
@@ -71,7 +78,7 @@ def kpi_scorecard(tables: dict[str, DataFrame], as_of=None) -> tuple[DataFrame,
     card = rows[0]
     for r in rows[1:]:
         card = card.unionByName(r)
-    alerts = alert_rows(tables, k, as_of)
+    alerts = alert_rows(tables, k, as_of, days)
     rules = alerts.groupBy("kpi", "entity", "period_start").agg(
         F.sort_array(F.collect_set("rule")).alias("alert_rules"))
     card = (card.join(rules, ["kpi", "entity", "period_start"], "left")

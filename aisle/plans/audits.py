@@ -96,8 +96,10 @@ def run_audit_report(spark: SparkSession, folder: str, out_dir: str | None = Non
     tx, lines, stores, products, vendors, promos = _t(
         spark, folder, "tx_headers", "tx_lines", "stores", "products", "vendor_master", "store_promotions")
     out_dir = out_dir or run_dir(spark, "audit")
+    written = {}
     for name, rows in audit.audit_findings(tx, lines, stores, products, vendors, promos).items():
         rows.write.mode("overwrite").parquet(f"{out_dir}/findings/{name}")
-    report = audit.audit_report(tx, lines, stores, products, vendors, promos)
+        written[name] = spark.read.parquet(f"{out_dir}/findings/{name}")
+    report = audit.summarize_findings(written)
     report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
