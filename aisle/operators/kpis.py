@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisle.functions import from_cents, line_cents, money_sum, month_start, quarter_start, round_div, week_start
-from aisle.operators.sales import DEFAULT_EXCLUDED, UNKNOWN_VENDOR, valid_lines, valid_sales
+from aisle.functions import cents, from_cents, month_start, quarter_start, round_div, week_start
+from aisle.operators.sales import DEFAULT_EXCLUDED, UNKNOWN_VENDOR, daily_item_sales, valid_sales
 
 # Minimum average ticket by store format.
 TICKET_TARGETS = {"HIPERMERCADO": 80, "SUPERMERCADO": 50, "EXPRESS": 25, "DESCUENTO": 20}
@@ -43,12 +43,32 @@ def _lookup(col: str, table: dict, cmp):
     return expr.otherwise(F.lit(None).cast("boolean"))
 
 
+def store_day_summary(tx: DataFrame, excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+    """One row per store and day with the header counts and sums every header KPI needs.
+
+    ``valid_*`` covers valid sales, ``ticket_*`` sales with a non-zero amount that
+    are not returns (NULL status kept), and ``sales``/``loyalty_sales`` all rows.
+    Header KPIs roll up from this table, so the headers are read once for all.
+    """
+    amount = cents("total_amount")
+    valid = (F.col("total_amount") > 0) & (F.col("status") == "COMPLETED") & F.col("store_id").isNotNull()
+    if excluded_stores:
+        valid = valid & ~F.col("store_id").isin(list(excluded_stores))
+    valid = F.coalesce(valid, F.lit(False))
+    ticket = F.coalesce((F.col("total_amount") != 0) & ~F.col("status").eqNullSafe("RETURNED"), F.lit(False))
+    return tx.groupBy("store_id", "transaction_date").agg(
+        F.sum(F.when(valid, amount)).alias("valid_cents"), F.count_if(valid).alias("valid_sales"),
+        F.sum(F.when(ticket, amount)).alias("ticket_cents"), F.count_if(ticket).alias("ticket_sales"),
+        F.count(F.lit(1)).alias("sales"), F.count_if(F.col("loyalty_card")).alias("loyalty_sales"))
+
+
 def kpi_gmv_per_sqm(tx: DataFrame, stores: DataFrame, percentile: float = 0.25,
-                    excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+                    excluded_stores=DEFAULT_EXCLUDED, summary: DataFrame | None = None) -> DataFrame:
     """Weekly header GMV per m² of each store against its format's weekly P25."""
-    weekly = (valid_sales(tx, excluded_stores)
+    summary = summary if summary is not None else store_day_summary(tx, excluded_stores)
+    weekly = (summary.filter(F.col("valid_sales") > 0)
               .groupBy("store_id", week_start("transaction_date").alias("week_start"))
-              .agg(money_sum("total_amount", 28).alias("gmv")))
+              .agg(from_cents(F.sum("valid_cents"), 28).alias("gmv")))
     out = (weekly.join(stores.select("store_id", "format", "size_sqm"), "store_id")
            .withColumn("gmv_per_sqm", round_div("gmv", "size_sqm", 2)))
     out = out.withColumn("format_p25", F.percentile("gmv_per_sqm", percentile)
@@ -58,11 +78,13 @@ def kpi_gmv_per_sqm(tx: DataFrame, stores: DataFrame, percentile: float = 0.25,
 
 
 def kpi_comp_growth(tx: DataFrame, stores: DataFrame, grain: str = "month", min_tenure_months: int = 13,
-                    target_pct: float = 3, excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+                    target_pct: float = 3, excluded_stores=DEFAULT_EXCLUDED,
+                    summary: DataFrame | None = None) -> DataFrame:
     """Growth on the same period a year before, for stores open ``min_tenure_months`` at period start."""
-    per = (valid_sales(tx, excluded_stores)
+    summary = summary if summary is not None else store_day_summary(tx, excluded_stores)
+    per = (summary.filter(F.col("valid_sales") > 0)
            .groupBy("store_id", _period(grain).alias("period_start"))
-           .agg(money_sum("total_amount", 28).alias("gmv")))
+           .agg(from_cents(F.sum("valid_cents"), 28).alias("gmv")))
     prior = per.select("store_id", F.add_months("period_start", 12).alias("period_start"),
                        F.col("gmv").alias("gmv_prior"))
     both = per.join(prior, ["store_id", "period_start"], "full")
@@ -76,16 +98,18 @@ def kpi_comp_growth(tx: DataFrame, stores: DataFrame, grain: str = "month", min_
                       (F.col("growth_pct") >= target_pct).alias("meets_target"))
 
 
-def kpi_average_ticket(tx: DataFrame, stores: DataFrame, grain: str = "week", targets=None) -> DataFrame:
+def kpi_average_ticket(tx: DataFrame, stores: DataFrame, grain: str = "week", targets=None,
+                       summary: DataFrame | None = None) -> DataFrame:
     """Average ticket per store and day or week, against a minimum per format.
 
-    Zero totals and returns are left out; a NULL status is kept.
+    Zero totals and returns are left out; a NULL status is kept. transaction_id
+    is unique in the headers, so counting sales counts distinct ids.
     """
     targets = targets or TICKET_TARGETS
-    rows = tx.filter((F.col("total_amount") != 0) & ~F.col("status").eqNullSafe("RETURNED"))
-    # transaction_id is unique in the headers, so counting ids counts distinct sales.
-    per = rows.groupBy("store_id", _period(grain).alias("period_start")).agg(
-        F.count("transaction_id").cast("long").alias("sales"), money_sum("total_amount", 28).alias("_amt"))
+    summary = summary if summary is not None else store_day_summary(tx)
+    per = (summary.filter(F.col("ticket_sales") > 0)
+           .groupBy("store_id", _period(grain).alias("period_start"))
+           .agg(F.sum("ticket_sales").cast("long").alias("sales"), from_cents(F.sum("ticket_cents"), 28).alias("_amt")))
     out = (per.join(stores.select("store_id", "format"), "store_id", "left")
            .withColumn("avg_ticket", round_div("_amt", "sales", 2)))
     meets = _lookup("format", targets, lambda t: F.col("avg_ticket") > t)
@@ -126,20 +150,20 @@ def kpi_loyalty_retention(tx: DataFrame, target_pct: float = 40, drop_points: fl
                       (F.col("retention_pct") >= target_pct).alias("meets_target"), drop.alias("drop_alert"))
 
 
-def _period_item_totals(tx, lines, products, grain, excluded_stores, key_cols):
-    """Units, line GMV and cost per item and period, summed before joining products."""
-    vl = valid_lines(tx, lines, excluded_stores, header_cols=("transaction_date",))
-    items = vl.groupBy("item_id", _period(grain).alias("period_start")).agg(
-        F.sum("quantity").cast("long").alias("units"), from_cents(F.sum(line_cents()), 38).alias("gmv"))
+def _period_item_totals(tx, lines, products, grain, excluded_stores, key_cols, daily=None):
+    """Units, line GMV and cost per item and period, rolled up from store-item-day totals."""
+    daily = daily if daily is not None else daily_item_sales(tx, lines, excluded_stores)
+    items = daily.groupBy("item_id", _period(grain).alias("period_start")).agg(
+        F.sum("units").cast("long").alias("units"), from_cents(F.sum("gmv_cents"), 38).alias("gmv"))
     return (items.join(products.select("item_id", "cost", *key_cols), "item_id")
             .withColumn("cost", F.coalesce(F.col("units").cast("decimal(20,0)") * F.col("cost"), F.lit(0))))
 
 
 def kpi_vendor_gmroi(tx: DataFrame, lines: DataFrame, products: DataFrame, vendors: DataFrame,
                      grain: str = "quarter", target: float = 1.5, review_below: float = 1,
-                     excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+                     excluded_stores=DEFAULT_EXCLUDED, daily: DataFrame | None = None) -> DataFrame:
     """Gross margin return on cost of goods per vendor and quarter (or month)."""
-    items = _period_item_totals(tx, lines, products, grain, excluded_stores, ("vendor_id",))
+    items = _period_item_totals(tx, lines, products, grain, excluded_stores, ("vendor_id",), daily)
     per = items.groupBy("vendor_id", "period_start").agg(
         F.sum("units").cast("long").alias("units"), F.sum("gmv").cast("decimal(38,2)").alias("gmv"),
         F.sum("cost").cast("decimal(38,2)").alias("cost"))
@@ -151,10 +175,11 @@ def kpi_vendor_gmroi(tx: DataFrame, lines: DataFrame, products: DataFrame, vendo
                       (F.col("gmroi") < review_below).alias("contract_review"))
 
 
-def selling_days(tx: DataFrame, lines: DataFrame, excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+def selling_days(tx: DataFrame, lines: DataFrame, excluded_stores=DEFAULT_EXCLUDED,
+                 daily: DataFrame | None = None) -> DataFrame:
     """Distinct (store, item, day) with a line of a valid sale."""
-    vl = valid_lines(tx, lines, excluded_stores, header_cols=("store_id", "transaction_date"))
-    return vl.select("store_id", "item_id", F.col("transaction_date").alias("day")).distinct()
+    daily = daily if daily is not None else daily_item_sales(tx, lines, excluded_stores)
+    return daily.select("store_id", "item_id", F.col("transaction_date").alias("day"))
 
 
 def stockout_intervals(days: DataFrame, as_of, min_gap_days: int = 3) -> DataFrame:
@@ -255,11 +280,12 @@ def daily_store_stockout(tx: DataFrame, lines: DataFrame, as_of=None, min_gap_da
 
 
 def kpi_loyalty_penetration(tx: DataFrame, stores: DataFrame, chain_target: float = CHAIN_PENETRATION_TARGET,
-                            format_targets=None) -> DataFrame:
+                            format_targets=None, summary: DataFrame | None = None) -> DataFrame:
     """Weekly share of sales with a loyalty card, per store, format and the whole chain."""
     format_targets = format_targets or FORMAT_PENETRATION_TARGETS
-    per = (tx.groupBy("store_id", week_start("transaction_date").alias("week_start"))
-           .agg(F.count(F.lit(1)).alias("sales"), F.count_if("loyalty_card").alias("loyalty_sales"))
+    summary = summary if summary is not None else store_day_summary(tx)
+    per = (summary.groupBy("store_id", week_start("transaction_date").alias("week_start"))
+           .agg(F.sum("sales").alias("sales"), F.sum("loyalty_sales").alias("loyalty_sales"))
            .join(stores.select("store_id", "format"), "store_id", "left"))
     known = per.filter(F.col("format").isNotNull())
 
@@ -279,10 +305,10 @@ def kpi_loyalty_penetration(tx: DataFrame, stores: DataFrame, chain_target: floa
 
 
 def kpi_category_margin(tx: DataFrame, lines: DataFrame, products: DataFrame, grain: str = "month",
-                        bands=None, excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+                        bands=None, excluded_stores=DEFAULT_EXCLUDED, daily: DataFrame | None = None) -> DataFrame:
     """Monthly gross margin % per product category against its target band."""
     bands = bands or MARGIN_BANDS
-    items = _period_item_totals(tx, lines, products, grain, excluded_stores, ("category",))
+    items = _period_item_totals(tx, lines, products, grain, excluded_stores, ("category",), daily)
     per = items.groupBy("category", F.col("period_start").alias("month_start")).agg(
         F.sum("gmv").cast("decimal(38,2)").alias("gmv"), F.sum("cost").cast("decimal(38,2)").alias("cost"))
     lo = hi = None

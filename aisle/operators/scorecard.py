@@ -8,27 +8,42 @@ from pyspark.sql.types import ArrayType, StringType
 
 from aisle.operators import checks, kpis
 from aisle.operators.checks import NO_CATEGORY
+from aisle.operators.sales import daily_item_sales
 
 
-def kpi_rows(tables: dict[str, DataFrame], as_of=None, days=None) -> dict[str, DataFrame]:
-    """The eight KPIs at their defaults, by KPI name."""
+def kpi_rows(tables: dict[str, DataFrame], as_of=None, days=None, daily=None,
+             summary=None) -> dict[str, DataFrame]:
+    """The eight KPIs at their defaults, by KPI name.
+
+    ``summary`` (``store_day_summary``) and ``daily`` (``daily_item_sales``) are
+    the shared pre-aggregates of headers and lines; they are built here when absent.
+    """
     tx, lines, stores = tables["tx_headers"], tables["tx_lines"], tables["stores"]
     products, vendors = tables["products"], tables["vendor_master"]
+    summary = summary if summary is not None else kpis.store_day_summary(tx)
+    daily = daily if daily is not None else daily_item_sales(tx, lines)
+    days = days if days is not None else kpis.selling_days(tx, lines, daily=daily)
     return {
-        "kpi_gmv_per_sqm": kpis.kpi_gmv_per_sqm(tx, stores),
-        "kpi_comp_growth": kpis.kpi_comp_growth(tx, stores, grain="month"),
-        "kpi_average_ticket": kpis.kpi_average_ticket(tx, stores, grain="week"),
+        "kpi_gmv_per_sqm": kpis.kpi_gmv_per_sqm(tx, stores, summary=summary),
+        "kpi_comp_growth": kpis.kpi_comp_growth(tx, stores, grain="month", summary=summary),
+        "kpi_average_ticket": kpis.kpi_average_ticket(tx, stores, grain="week", summary=summary),
         "kpi_loyalty_retention": kpis.kpi_loyalty_retention(tx),
-        "kpi_vendor_gmroi": kpis.kpi_vendor_gmroi(tx, lines, products, vendors),
+        "kpi_vendor_gmroi": kpis.kpi_vendor_gmroi(tx, lines, products, vendors, daily=daily),
         "kpi_stockout_rate": kpis.kpi_stockout_rate(tx, lines, as_of=as_of, days=days),
-        "kpi_loyalty_penetration": kpis.kpi_loyalty_penetration(tx, stores),
-        "kpi_category_margin": kpis.kpi_category_margin(tx, lines, products),
+        "kpi_loyalty_penetration": kpis.kpi_loyalty_penetration(tx, stores, summary=summary),
+        "kpi_category_margin": kpis.kpi_category_margin(tx, lines, products, daily=daily),
     }
 
 
 def alert_rows(tables: dict[str, DataFrame], k: dict[str, DataFrame], as_of=None, days=None) -> DataFrame:
     """All bad-data alerts over the KPIs, in the common alert shape."""
     daily = kpis.daily_store_stockout(tables["tx_headers"], tables["tx_lines"], as_of=as_of, days=days)
+    return alerts_from(k, daily)
+
+
+def alerts_from(k: dict[str, DataFrame], daily_stockout: DataFrame) -> DataFrame:
+    """The eight checks over KPI outputs and the store-day stock-out table."""
+    daily = daily_stockout
     parts = [
         checks.check_gmv_drop(k["kpi_gmv_per_sqm"]),
         checks.check_identical_growth(k["kpi_comp_growth"]),
@@ -51,16 +66,8 @@ def _row(df, kpi, entity, period, value):
                      F.col("meets_target"))
 
 
-def kpi_scorecard(tables: dict[str, DataFrame], as_of=None) -> tuple[DataFrame, DataFrame]:
-    """The scorecard (one row per KPI, entity and period) and the alerts behind it.
-
-    The stock-out KPI and its spike check share one selling-day table and one
-    ``as_of``, so Spark plans their common part once.
-    """
-    if as_of is None:
-        as_of = kpis.default_as_of(tables["tx_headers"])
-    days = kpis.selling_days(tables["tx_headers"], tables["tx_lines"])
-    k = kpi_rows(tables, as_of, days)
+def card_rows(k: dict[str, DataFrame]) -> DataFrame:
+    """The KPI outputs in the scorecard's common shape, without alert rules."""
     c = F.col
     rows = [
         _row(k["kpi_gmv_per_sqm"], "kpi_gmv_per_sqm", c("store_id"), c("week_start"), c("gmv_per_sqm")),
@@ -78,9 +85,28 @@ def kpi_scorecard(tables: dict[str, DataFrame], as_of=None) -> tuple[DataFrame,
     card = rows[0]
     for r in rows[1:]:
         card = card.unionByName(r)
-    alerts = alert_rows(tables, k, as_of, days)
+    return card
+
+
+def attach_alerts(card: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The scorecard: each KPI row with the sorted distinct rules of its alerts."""
     rules = alerts.groupBy("kpi", "entity", "period_start").agg(
         F.sort_array(F.collect_set("rule")).alias("alert_rules"))
     card = (card.join(rules, ["kpi", "entity", "period_start"], "left")
             .withColumn("alert_rules", F.coalesce("alert_rules", F.array().cast(ArrayType(StringType())))))
-    return card.select("kpi", "entity", "period_start", "value", "meets_target", "alert_rules"), alerts
+    return card.select("kpi", "entity", "period_start", "value", "meets_target", "alert_rules")
+
+
+def kpi_scorecard(tables: dict[str, DataFrame], as_of=None) -> tuple[DataFrame, DataFrame]:
+    """The scorecard (one row per KPI, entity and period) and the alerts behind it.
+
+    The stock-out KPI and its spike check share one selling-day table and one
+    ``as_of``, so Spark plans their common part once.
+    """
+    if as_of is None:
+        as_of = kpis.default_as_of(tables["tx_headers"])
+    daily = daily_item_sales(tables["tx_headers"], tables["tx_lines"])
+    days = kpis.selling_days(tables["tx_headers"], tables["tx_lines"], daily=daily)
+    k = kpi_rows(tables, as_of, days, daily, kpis.store_day_summary(tables["tx_headers"]))
+    alerts = alert_rows(tables, k, as_of, days)
+    return attach_alerts(card_rows(k), alerts), alerts

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aisle.operators import checks, kpis, scorecard
+from aisle.operators.sales import daily_item_sales
 from aisle.session import run_dir
 from aisle.sources.tables import read_table, read_tables
 
@@ -86,10 +87,28 @@ def run_check_margin_range(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_margin_range(run_kpi_category_margin(spark, folder))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_kpi_scorecard(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the scorecard and the alert rows for delivery; return the scorecard as written."""
+    """Write the scorecard and the alert rows for delivery; return the scorecard as written.
+
+    Stages are written in order so each is computed once: the shared
+    pre-aggregates of headers (store-day) and lines (store-item-day), the eight
+    KPI tables, the alert rows, then the scorecard. Each stage reads the written
+    output of the one before, which also keeps lineage short.
+    """
     out_dir = out_dir or run_dir(spark, "scorecard")
-    card, alerts = scorecard.kpi_scorecard(read_tables(spark, folder))
-    alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts")
-    card.write.mode("overwrite").parquet(f"{out_dir}/scorecard")
-    return spark.read.parquet(f"{out_dir}/scorecard")
+    t = read_tables(spark, folder)
+    tx, lines = t["tx_headers"], t["tx_lines"]
+    as_of = kpis.default_as_of(tx)
+    summary = _written(kpis.store_day_summary(tx), f"{out_dir}/stage/store_day_summary")
+    daily = _written(daily_item_sales(tx, lines), f"{out_dir}/stage/store_item_day")
+    days = kpis.selling_days(tx, lines, daily=daily)
+    k = {name: _written(df, f"{out_dir}/kpis/{name}")
+         for name, df in scorecard.kpi_rows(t, as_of, days, daily, summary).items()}
+    stock = _written(kpis.daily_store_stockout(tx, lines, as_of=as_of, days=days), f"{out_dir}/stage/store_day_stockout")
+    alerts = _written(scorecard.alerts_from(k, stock), f"{out_dir}/alerts")
+    return _written(scorecard.attach_alerts(scorecard.card_rows(k), alerts), f"{out_dir}/scorecard")
