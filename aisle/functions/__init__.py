@@ -12,6 +12,7 @@ from aisle.functions.columns import (
     month_start,
     quarter_start,
     round_div,
+    round_div_int,
     round_half_up,
     surrogate_key,
     utc_date,

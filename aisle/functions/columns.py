@@ -33,8 +33,9 @@ def round_div(num, den, digits: int, factor: int = 1) -> Column:
     q = (scaled * 2 + F.abs(d)).cast("decimal(38,0)")
     m = (F.abs(d) * 2).cast("decimal(38,0)")
     quotient = ((q - F.pmod(q, m)) / m).cast("decimal(38,0)")
-    sign = F.signum(n) * F.signum(d)
-    value = (quotient.cast("double") * sign) / F.lit(float(10 ** digits))
+    sign = (F.signum(n) * F.signum(d)).cast("decimal(1,0)")
+    unit = F.lit(10 ** -digits).cast(f"decimal({digits + 1},{digits})")
+    value = (quotient * sign * unit).cast("double")
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double")).otherwise(value)
 
 
@@ -127,3 +128,25 @@ def from_cents(c, precision: int = 38) -> Column:
 def money_sum(c, precision: int = 38) -> Column:
     """Exact sum of a two-decimal money column, as DECIMAL(precision, 2)."""
     return from_cents(F.sum(cents(c)), precision)
+
+
+def round_div_int(num, den, digits: int, factor: int = 1, num_scale: int = 0) -> Column:
+    """``round(num / 10**num_scale / den * factor, digits)`` for LONG inputs, as a double.
+
+    The same exact half-away-from-zero rounding as ``round_div``, done in LONG
+    arithmetic: the rounded quotient of two integers is exact as long as the
+    scaled numerator stays below 2**51, and larger values take the decimal path.
+    ``num_scale`` says how many decimals ``num`` carries (2 for cents).
+    """
+    if digits < num_scale:
+        return round_div(_col(num) / 10 ** num_scale, den, digits, factor)
+    n = _col(num).cast("long") * F.lit(factor * 10 ** (digits - num_scale))
+    d = _col(den).cast("long")
+    q = F.abs(n) * 2 + F.abs(d)
+    m = F.abs(d) * 2
+    quotient = (q - F.pmod(q, m)) / m
+    fast = (quotient * F.signum(n) * F.signum(d)) / F.lit(float(10 ** digits))
+    exact = round_div(from_cents(num, 38) if num_scale == 2 else _col(num), den, digits, factor)
+    small = F.abs(_col(num)) < F.lit(2 ** 51 // max(1, factor * 10 ** (digits - num_scale)))
+    return (F.when(d.isNull() | (d == 0) | _col(num).isNull(), F.lit(None).cast("double"))
+            .when(small, fast).otherwise(exact))

@@ -45,7 +45,7 @@ def explain_gmv_difference(tx: DataFrame, lines: DataFrame, excluded_stores=DEFA
     """
     per_sale = lines.groupBy("transaction_id").agg(F.sum(line_cents()).alias("_lines"),
                                                    F.count(F.lit(1)).alias("_n"))
-    s = tx.join(per_sale, "transaction_id", "left").withColumn("_lines", F.coalesce("_lines", F.lit(0)))
+    s = tx.join(per_sale.hint("merge"), "transaction_id", "left").withColumn("_lines", F.coalesce("_lines", F.lit(0)))
     s = s.withColumn("_n", F.coalesce("_n", F.lit(0)))
     completed = F.col("status").eqNullSafe("COMPLETED")
     excluded = (F.col("store_id").isin(list(excluded_stores)) if excluded_stores else F.lit(False))

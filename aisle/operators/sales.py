@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisle.functions import cents, from_cents, line_cents, month_start, money_sum, round_div
+from aisle.functions import cents, from_cents, line_cents, month_start, money_sum, round_div, round_div_int
 
 # Store left out of the analysis by default: it sold before its opening date
 # and sits in both arms of the A/B test.
@@ -39,10 +39,11 @@ def valid_lines(tx: DataFrame, lines: DataFrame, excluded_stores=DEFAULT_EXCLUDE
                 header_cols=()) -> DataFrame:
     """Lines of valid sales, with the chosen header columns attached.
 
-    This is the one large join: lines and headers both shuffle on
-    ``transaction_id``; operators downstream keep that partitioning.
+    This is the one large join. Both sides grow with the data, so it is
+    planned as a sort-merge join on ``transaction_id`` whatever the size
+    estimate; operators downstream keep that partitioning.
     """
-    heads = valid_sales(tx, excluded_stores).select("transaction_id", *header_cols)
+    heads = valid_sales(tx, excluded_stores).select("transaction_id", *header_cols).hint("merge")
     if not header_cols:
         return lines.join(heads, "transaction_id", "left_semi")
     return lines.join(heads, "transaction_id", "inner")
@@ -186,13 +187,14 @@ def daily_item_sales(tx: DataFrame, lines: DataFrame, excluded_stores=DEFAULT_EX
 
 
 def stockout_gaps(tx: DataFrame, lines: DataFrame, products: DataFrame, min_gap_days: int = 3,
-                  lookback_days: int = 30, excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+                  lookback_days: int = 30, excluded_stores=DEFAULT_EXCLUDED, sort: bool = False) -> DataFrame:
     """Runs of ``min_gap_days`` or more days without a sale between two selling days.
 
     One window per store-item, ordered by day, gives both the next selling day
     and the baseline over ``[gap_start - lookback_days, gap_start]``; the daily
     table has at most one row per store, item and day, so no window grows with
-    the number of sales.
+    the number of sales. The result grows with the data, so it is returned
+    unsorted unless ``sort`` asks for the report order (largest lost GMV first).
     """
     daily = daily_item_sales(tx, lines, excluded_stores).withColumn(
         "_day", F.unix_date("transaction_date"))
@@ -202,19 +204,19 @@ def stockout_gaps(tx: DataFrame, lines: DataFrame, products: DataFrame, min_gap_
             .withColumn("gap_end", F.lead("transaction_date").over(w))
             .withColumn("_n", F.count(F.lit(1)).over(band))
             .withColumn("_u", F.sum("units").over(band))
-            .withColumn("_g", from_cents(F.sum("gmv_cents").over(band), 38))
+            .withColumn("_g", F.sum("gmv_cents").over(band))
             .withColumn("gap_days", (F.datediff("gap_end", "transaction_date") - 1).cast("int"))
             .filter(F.col("gap_days") >= min_gap_days))
     out = (gaps.select(
         "store_id", "item_id", F.col("transaction_date").alias("gap_start"), "gap_end", "gap_days",
-        round_div("_u", "_n", 2).alias("avg_daily_units"),
-        round_div("_g", "_n", 2).alias("avg_daily_gmv"))
+        round_div_int("_u", "_n", 2).alias("avg_daily_units"),
+        round_div_int("_g", "_n", 2, num_scale=2).alias("avg_daily_gmv"))
         .withColumn("lost_gmv", (F.col("avg_daily_gmv").cast("decimal(20,2)") * F.col("gap_days"))
                     .cast("decimal(28,2)").cast("double")))
     out = out.join(products.select("item_id", "item_name", "category"), "item_id")
-    return (out.select("store_id", "item_id", "item_name", "category", "gap_start", "gap_end", "gap_days",
-                       "avg_daily_units", "avg_daily_gmv", "lost_gmv")
-            .orderBy(F.col("lost_gmv").desc(), "store_id", "item_id", "gap_start"))
+    out = out.select("store_id", "item_id", "item_name", "category", "gap_start", "gap_end", "gap_days",
+                     "avg_daily_units", "avg_daily_gmv", "lost_gmv")
+    return out.orderBy(F.col("lost_gmv").desc(), "store_id", "item_id", "gap_start") if sort else out
 
 
 def _dec(c):
