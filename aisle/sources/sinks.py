@@ -22,11 +22,13 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "transactio
     partitions are rewritten: the ones holding rows in ``df`` are replaced by
     dynamic partition overwrite, and the ones left without rows are emptied by
     Spark with a static ``INSERT OVERWRITE`` of no rows, so no stale row survives
-    when a correction moves a sale to another date. Rows are shuffled by the
-    partition column first so each date is written by one task into few files.
+    when a correction moves a sale to another date. Rows are clustered by the
+    partition column with a rebalance hint, so a date lands in few files while
+    adaptive execution splits a date too large for one task (a hot day) across
+    several writers and merges small dates into one.
     """
     spark = df.sparkSession
-    out = df.repartition(partition_col)
+    out = df.hint("rebalance", partition_col)
     if replace_values is None:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(partition_col).parquet(path))

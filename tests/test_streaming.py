@@ -68,3 +68,36 @@ def test_first_copy_survives_restart_and_late_earlier_copy(spark):
     rows = fs.first_copies_table(spark, f"{work}/out").collect()
     assert len(rows) == 1 and rows[0].load_timestamp.replace(tzinfo=None) == (t + dt.timedelta(minutes=10)).replace(
         tzinfo=None)
+
+
+def _hours(spark, out):
+    return sorted((r.store_id, r.hour_start.replace(tzinfo=None), r.sales, r.amount)
+                  for r in fs.hourly_table(spark, out).collect())
+
+
+def test_hourly_stream_moves_sale_when_earlier_copy_lands_late(spark):
+    work = tempfile.mkdtemp(prefix="aisle-hourly-")
+    late_night = dt.datetime(2025, 7, 1, 23, 30, tzinfo=UTC)
+    after_midnight = dt.datetime(2025, 7, 2, 0, 30, tzinfo=UTC)
+
+    def run():
+        fs.hourly_sales_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ck").awaitTermination()
+        return _hours(spark, f"{work}/out")
+
+    # Made-up feed: TX_A's re-send (event 1 July) lands first; TX_B stays on 1 July throughout.
+    _land(spark, f"{work}/landing", "a", [_head("TX_A", late_night, dt.datetime(2025, 7, 2, 2, tzinfo=UTC)),
+                                          _head("TX_B", late_night, dt.datetime(2025, 7, 2, 2, tzinfo=UTC),
+                                                total="5.00")], "pos_feed")
+    h1 = dt.datetime(2025, 7, 1, 23)
+    h2 = dt.datetime(2025, 7, 2, 0)
+    assert run() == [("S1", h1, 2, Decimal("35.00"))]
+
+    # TX_A's original, loaded earlier with event time 2 July, arrives in a later file: the sale moves.
+    _land(spark, f"{work}/landing", "b", [_head("TX_A", after_midnight, dt.datetime(2025, 7, 2, 1, tzinfo=UTC),
+                                                total="31.00")], "pos_feed")
+    assert run() == [("S1", h1, 1, Decimal("5.00")), ("S1", h2, 1, Decimal("31.00"))]
+
+    # A batch touching only 2 July reads only that date and still counts TX_A once.
+    _land(spark, f"{work}/landing", "c", [_head("TX_C", after_midnight, dt.datetime(2025, 7, 2, 3, tzinfo=UTC))],
+          "pos_feed")
+    assert run() == [("S1", h1, 1, Decimal("5.00")), ("S1", h2, 2, Decimal("61.00"))]
