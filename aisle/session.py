@@ -7,13 +7,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Spark's built-in RocksDB state store.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, app_name: str = "aisle",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the operators assume.
 
     Times are UTC, adaptive execution re-plans joins and shuffles at run time,
-    and the web UI stays off for batch jobs.
+    and the web UI stays off for batch jobs. Streaming state (one first copy per
+    sale) lives in RocksDB on executor disk rather than in the JVM heap, with
+    changelog checkpoints so each micro-batch uploads only what changed.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "aisle",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+               .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:

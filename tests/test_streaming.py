@@ -101,3 +101,33 @@ def test_hourly_stream_moves_sale_when_earlier_copy_lands_late(spark):
     _land(spark, f"{work}/landing", "c", [_head("TX_C", after_midnight, dt.datetime(2025, 7, 2, 3, tzinfo=UTC))],
           "pos_feed")
     assert run() == [("S1", h1, 1, Decimal("5.00")), ("S1", h2, 2, Decimal("61.00"))]
+
+
+def test_first_copies_with_rocksdb_state_across_restart(spark):
+    from aisle.session import ROCKSDB_STATE_STORE
+    keys = ["spark.sql.streaming.stateStore.providerClass",
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    spark.conf.set(keys[0], ROCKSDB_STATE_STORE)
+    spark.conf.set(keys[1], "true")
+    try:
+        work = tempfile.mkdtemp(prefix="aisle-rocks-")
+        t = dt.datetime(2025, 7, 4, 9, tzinfo=UTC)
+        # Made-up feed: two copies of TX_R in separate files, the earlier-loaded one last.
+        _land(spark, f"{work}/landing", "a", [_head("TX_R", t, t + dt.timedelta(minutes=50)),
+                                              _head("TX_S", t, t + dt.timedelta(minutes=5))], "pos_feed")
+        fs.dedup_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ck").awaitTermination()
+        _land(spark, f"{work}/landing", "b", [_head("TX_R", t, t + dt.timedelta(minutes=20))], "pos_feed")
+        fs.dedup_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ck").awaitTermination()
+        rows = sorted((r.transaction_id, r.load_timestamp.replace(tzinfo=None))
+                      for r in fs.first_copies_table(spark, f"{work}/out").collect())
+        base = t.replace(tzinfo=None)
+        assert rows == [("TX_R", base + dt.timedelta(minutes=20)), ("TX_S", base + dt.timedelta(minutes=5))]
+        with open(f"{work}/ck/offsets/0") as f:
+            assert "RocksDBStateStoreProvider" in f.read()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
