@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aisle.operators import checks, kpis, scorecard
@@ -96,9 +98,10 @@ def run_kpi_scorecard(spark: SparkSession, folder: str, out_dir: str | None = No
     """Write the scorecard and the alert rows for delivery; return the scorecard as written.
 
     Stages are written in order so each is computed once: the shared
-    pre-aggregates of headers (store-day) and lines (store-item-day), the eight
-    KPI tables, the alert rows, then the scorecard. Each stage reads the written
-    output of the one before, which also keeps lineage short.
+    pre-aggregates of headers (store-day) and lines (store-item-day), then the
+    eight KPI tables and the store-day stock-out table (independent jobs,
+    submitted together), the alert rows, then the scorecard. Each stage reads
+    the written output of the one before, which also keeps lineage short.
     """
     out_dir = out_dir or run_dir(spark, "scorecard")
     t = read_tables(spark, folder)
@@ -107,8 +110,12 @@ def run_kpi_scorecard(spark: SparkSession, folder: str, out_dir: str | None = No
     summary = _written(kpis.store_day_summary(tx), f"{out_dir}/stage/store_day_summary")
     daily = _written(daily_item_sales(tx, lines), f"{out_dir}/stage/store_item_day")
     days = kpis.selling_days(tx, lines, daily=daily)
-    k = {name: _written(df, f"{out_dir}/kpis/{name}")
-         for name, df in scorecard.kpi_rows(t, as_of, days, daily, summary).items()}
-    stock = _written(kpis.daily_store_stockout(tx, lines, as_of=as_of, days=days), f"{out_dir}/stage/store_day_stockout")
+    stages = {f"kpis/{name}": df for name, df in scorecard.kpi_rows(t, as_of, days, daily, summary).items()}
+    stages["stage/store_day_stockout"] = kpis.daily_store_stockout(tx, lines, as_of=as_of, days=days)
+    # The KPI tables are independent jobs: submitted together, they share the cluster.
+    with ThreadPoolExecutor(max_workers=len(stages)) as pool:
+        done = dict(zip(stages, pool.map(lambda item: _written(item[1], f"{out_dir}/{item[0]}"), stages.items())))
+    stock = done.pop("stage/store_day_stockout")
+    k = {name.split("/", 1)[1]: df for name, df in done.items()}
     alerts = _written(scorecard.alerts_from(k, stock), f"{out_dir}/alerts")
     return _written(scorecard.attach_alerts(scorecard.card_rows(k), alerts), f"{out_dir}/scorecard")
