@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aisle.operators import audit
@@ -96,10 +98,16 @@ def run_audit_report(spark: SparkSession, folder: str, out_dir: str | None = Non
     tx, lines, stores, products, vendors, promos = _t(
         spark, folder, "tx_headers", "tx_lines", "stores", "products", "vendor_master", "store_promotions")
     out_dir = out_dir or run_dir(spark, "audit")
-    written = {}
-    for name, rows in audit.audit_findings(tx, lines, stores, products, vendors, promos).items():
+    findings = audit.audit_findings(tx, lines, stores, products, vendors, promos)
+
+    def write_findings(item):
+        name, rows = item
         rows.write.mode("overwrite").parquet(f"{out_dir}/findings/{name}")
-        written[name] = spark.read.parquet(f"{out_dir}/findings/{name}")
+        return name, spark.read.parquet(f"{out_dir}/findings/{name}")
+
+    # The checks are independent jobs: submitted together, they share the cluster.
+    with ThreadPoolExecutor(max_workers=len(findings)) as pool:
+        written = dict(pool.map(write_findings, findings.items()))
     report = audit.summarize_findings(written)
     report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
