@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,12 +156,17 @@ def run_publish_reports(spark: SparkSession, folder: str, as_of=feed.DEFAULT_AS_
     fresh = feed.data_freshness(t["pos_feed"], as_of)
     fresh.write.mode("overwrite").parquet(f"{staging}/data_freshness")
     spark.read.parquet(f"{staging}/data_freshness").write.mode("overwrite").parquet(f"{out_dir}/data_freshness")
-    counts = []
-    for name, df in sales_reports(t).items():
+    def publish(item):
+        name, df = item
         df.write.mode("overwrite").parquet(f"{staging}/{name}")
         spark.read.parquet(f"{staging}/{name}").write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        counts.append(spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                      .select(F.lit(name).alias("report_name"), "rows"))
+        return (spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+                .select(F.lit(name).alias("report_name"), "rows"))
+
+    reports = sales_reports(t)
+    # The reports are independent jobs: submitted together, they share the cluster.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        counts = list(pool.map(publish, reports.items()))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
