@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, simhash
+from aisle.llm import decontaminate, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return hits.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _held_out() -> Column:
+    """True for the third of all documents whose labels are kept for testing."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """The toxicity model of a folder's labels, without the held-out ones."""
+    return toxicity.train(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, and whether it reaches 0.7."""
+    scores = toxicity.score_texts(_table(spark, folder, "documents"), toxicity_model(spark, folder)).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
