@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, simhash, toxicity
+from aisle.llm import decontaminate, simhash, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +44,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, and whether it reaches 0.7."""
     scores = toxicity.score_texts(_table(spark, folder, "documents"), toxicity_model(spark, folder)).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def _model_path(model_path: str | None) -> str:
+    return model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def token_counts(spark: SparkSession, folder: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more than ``limit`` tokens."""
+    counts = tokens.count_tokens(_table(spark, folder, "documents"), _model_path(model_path))
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def encoded_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Token count of each document with digests of its piece ids and of the text they decode to."""
+    return encoding_digests(tokens.encode_texts(_table(spark, folder, "documents"), _model_path(model_path)))
+
+
+def encoding_digests(encoded: DataFrame) -> DataFrame:
+    """Digests of piece ids and decoded texts, for comparing encodings without keeping them."""
+    return encoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "corrected")
