@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, simhash, tokens, toxicity
+from aisle.llm import decontaminate, secrets, simhash, tokens, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,26 @@ def encoding_digests(encoded: DataFrame) -> DataFrame:
     return encoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"), "corrected")
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+
+def _span_columns(base_kinds: tuple[str, ...]) -> list[Column]:
+    """Counts and a digest of the spans of the base kinds, and the list of all spans."""
+    spans = F.col("spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return [*map(count, base_kinds),
+            F.sha2(_span_list(F.filter(spans, lambda s: s.kind.isin(*base_kinds))), 256).alias("base_sha256"),
+            _span_list(spans).alias("spans")]
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of the secrets in each document."""
+    found = secrets.secret_spans(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *_span_columns(("assign", "access", "hex")))
