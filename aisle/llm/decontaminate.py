@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aisle.llm.arrays import ALNUM_WORDS, gram_hashes, split_words, text_chunks, xxh64
-from aisle.llm.storage import stored
+from aisle.llm.storage import numbered, stored
 
 FILTER_BITS = 25  # the filter of test fingerprints has 2**25 bits, 4 MB, whatever it holds
 
@@ -160,3 +160,11 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", it
     return (found.select("id", "row", "n_words").join(hits, "row", "left")
             .select("id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, item_id: str = "item_id", text_col: str = "text",
+                      window: int = 10) -> DataFrame:
+    """The rows of ``docs``, columns unchanged, that share no passage with a test item."""
+    rows, row = numbered(docs)
+    hits = benchmark_hits(rows, items, row, item_id, text_col, window)
+    return rows.join(hits.where("n_hit > 0").select(F.col("id").alias(row)), row, "left_anti").drop(row)

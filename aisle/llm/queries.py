@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from aisle.llm import decontaminate, secrets, simhash, tokens, toxicity
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the Parquet tables of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and the smallest doc_id of its group of near duplicates."""
-    groups = simhash.simhash_groups(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+    groups = simhash.simhash_groups(table(spark, folder, "documents"), shingle=4, max_bits=4)
     return groups.select(F.col("id").alias("doc_id"),
                          F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          F.col("component").alias("component_id"))
@@ -24,7 +25,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that repeat ten words or more of a benchmark item, and those items."""
-    hits = decontaminate.benchmark_hits(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10)
+    hits = decontaminate.benchmark_hits(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
     return hits.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                        (F.col("n_hit") > 0).alias("contaminated"))
@@ -37,35 +38,36 @@ def _held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
     """The toxicity model of a folder's labels, without the held-out ones."""
-    return toxicity.train(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~_held_out()))
+    return toxicity.train(table(spark, folder, "documents"), table(spark, folder, "labels").where(~_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, and whether it reaches 0.7."""
-    scores = toxicity.score_texts(_table(spark, folder, "documents"), toxicity_model(spark, folder)).withColumnRenamed("id", "doc_id")
+    scores = toxicity.score_texts(table(spark, folder, "documents"), toxicity_model(spark, folder)).withColumnRenamed("id", "doc_id")
     return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def _model_path(model_path: str | None) -> str:
+def piece_model(model_path: str | None = None) -> str:
+    """The path given, or the BPE model in the folder that TOKENIZER_DIR names."""
     return model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def token_counts(spark: SparkSession, folder: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
     """Bytes and tokens of each document, and whether it has more than ``limit`` tokens."""
-    counts = tokens.count_tokens(_table(spark, folder, "documents"), _model_path(model_path))
+    counts = tokens.count_tokens(table(spark, folder, "documents"), piece_model(model_path))
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def encoded_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Token count of each document with digests of its piece ids and of the text they decode to."""
-    return encoding_digests(tokens.encode_texts(_table(spark, folder, "documents"), _model_path(model_path)))
+    return encoding_digests(tokens.encode_texts(table(spark, folder, "documents"), piece_model(model_path)))
 
 
-def encoding_digests(encoded: DataFrame) -> DataFrame:
-    """Digests of piece ids and decoded texts, for comparing encodings without keeping them."""
+def encoding_digests(encoded: DataFrame, *kept: str) -> DataFrame:
+    """Digests of piece ids and decoded texts, beside the columns ``kept``."""
     return encoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"), "corrected")
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "corrected", *kept)
 
 
 def _span_list(spans: Column) -> Column:
@@ -87,5 +89,5 @@ def _span_columns(base_kinds: tuple[str, ...]) -> list[Column]:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Places of the secrets in each document."""
-    found = secrets.secret_spans(_table(spark, folder, "documents").select("doc_id", "text"))
+    found = secrets.secret_spans(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", *_span_columns(("assign", "access", "hex")))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from aisle.llm.arrays import BLOCK, SPACED_WORDS, Words, split_words, text_chunks, xxh64
 from aisle.llm.components import connected_components
-from aisle.llm.storage import stored
+from aisle.llm.storage import numbered, stored
 
 
 def _fingerprints(words: Words, shingle: int) -> np.ndarray:
@@ -125,10 +125,7 @@ def drop_near_duplicates(docs: DataFrame, text_col: str = "text", shingle: int =
     Rows are told apart by their place in the table, not by an id, so repeated ids
     and null ids are safe. The first row of a group stays.
     """
-    row = "row"
-    while row in {c.lower() for c in docs.columns}:
-        row += "_"
-    placed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "placed-documents")
-    groups = simhash_groups(placed, row, text_col, shingle, max_bits)
+    rows, row = numbered(docs)
+    groups = simhash_groups(rows, row, text_col, shingle, max_bits)
     kept = groups.where("id = component").select(F.col("id").alias(row))
-    return placed.join(kept, row, "left_semi").select(*(placed[f"`{c}`"] for c in docs.columns))
+    return rows.join(kept, row, "left_semi").drop(row)

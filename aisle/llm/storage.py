@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aisle.session import run_dir
 
@@ -16,3 +17,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """Store ``df`` with a new column that tells its rows apart, and that column's name.
+
+    Stored, the numbers stay the same however often the table is read.
+    """
+    row = "row"
+    while row in {c.lower() for c in df.columns}:
+        row += "_"
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
