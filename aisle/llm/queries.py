@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, secrets, simhash, tokens, toxicity
+from aisle.llm import decontaminate, secrets, simhash, tokens, toxicity, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +91,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Places of the secrets in each document."""
     found = secrets.secret_spans(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", *_span_columns(("assign", "access", "hex")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most similar to every fiftieth vector."""
+    return vector_search.nearest(table(spark, folder, "embeddings"), F.col("id") % 50 == 0, k=5)
