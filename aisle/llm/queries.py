@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, secrets, simhash, tokens, toxicity, vector_search
+from aisle.llm import decontaminate, licenses, secrets, simhash, tokens, toxicity, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +96,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors most similar to every fiftieth vector."""
     return vector_search.nearest(table(spark, folder, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states, and the licence sentences found in it."""
+    found = licenses.license_scan(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.size("licenses").cast("long").alias("n_licenses"),
+                        F.array_join("licenses", ",").alias("licenses"), F.array_join("sentences", ",").alias("sentences"))
