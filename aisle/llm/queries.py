@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, licenses, secrets, simhash, tokens, toxicity, vector_search
+from aisle.llm import decontaminate, licenses, personal_data, secrets, simhash, tokens, toxicity, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,22 +76,22 @@ def _span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
 
 
-def _span_columns(base_kinds: tuple[str, ...]) -> list[Column]:
-    """Counts and a digest of the spans of the base kinds, and the list of all spans."""
+def _span_columns(kinds: tuple[str, ...], is_base: Callable[[Column], Column]) -> list[Column]:
+    """Counts by kind and a digest of the base spans, and the list of all spans."""
     spans = F.col("spans")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter(spans, lambda s: is_base(s) & (s.kind == kind))).cast("long").alias(f"n_{kind}")
 
-    return [*map(count, base_kinds),
-            F.sha2(_span_list(F.filter(spans, lambda s: s.kind.isin(*base_kinds))), 256).alias("base_sha256"),
+    return [*map(count, kinds),
+            F.sha2(_span_list(F.filter(spans, is_base)), 256).alias("base_sha256"),
             _span_list(spans).alias("spans")]
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Places of the secrets in each document."""
     found = secrets.secret_spans(table(spark, folder, "documents").select("doc_id", "text"))
-    return found.select("doc_id", *_span_columns(("assign", "access", "hex")))
+    return found.select("doc_id", *_span_columns(("assign", "access", "hex"), lambda s: s.kind != "entropy"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +104,10 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     found = licenses.license_scan(table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.size("licenses").cast("long").alias("n_licenses"),
                         F.array_join("licenses", ",").alias("licenses"), F.array_join("sentences", ",").alias("sentences"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of the personal data in each document."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.personal_spans(docs, personal_data.fit_potentials(docs))
+    return found.select(F.col("id").alias("doc_id"), *_span_columns(personal_data.KINDS, lambda s: s.fixed))
