@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, licenses, personal_data, secrets, simhash, tokens, toxicity, vector_search
+from aisle.llm import decontaminate, licenses, passages, personal_data, secrets, simhash, tokens, toxicity, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +111,9 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = personal_data.personal_spans(docs, personal_data.fit_potentials(docs))
     return found.select(F.col("id").alias("doc_id"), *_span_columns(personal_data.KINDS, lambda s: s.fixed))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, exactly or with a similarity of 0.8."""
+    found = passages.repeated_passages(table(spark, folder, "documents"), min_words=50, similarity=0.8)
+    return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
