@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aisle.llm.arrays import ALNUM_WORDS, gram_hashes, split_words, text_chunks, xxh64
+from aisle.llm.hash_filter import filter_of, may_hold
 from aisle.llm.storage import numbered, stored
 
-FILTER_BITS = 25  # the filter of test fingerprints has 2**25 bits, 4 MB, whatever it holds
-
 _PRINT = T.StructType([T.StructField("hash", T.LongType()), T.StructField("size", T.IntegerType()),
                        T.StructField("pos", T.IntegerType()), T.StructField("context", T.ArrayType(T.LongType()))])
 
@@ -65,8 +64,7 @@ def _prints(texts: pa.Array, k: int, window: int, short_sizes: list[int], items:
     for grams, s, pos in found:
         h = grams[pos]
         if seen is not None:
-            bit = h >> np.uint64(64 - FILTER_BITS)
-            hit = (seen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+            hit = may_hold(seen, h)
             pos, h = pos[hit], h[hit]
         at.append(pos)
         key.append(h)
@@ -104,17 +102,6 @@ def _with_prints(table: DataFrame, k: int, window: int, short_sizes: list[int],
     return table.select("id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(run, schema)
 
 
-def _filter_bits(prints: DataFrame) -> np.ndarray:
-    """A bitmap of the leading bits of all fingerprints, built by Spark in 4 KB pieces."""
-    bit = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    pieces = (prints.groupBy(F.shiftright(bit, 15).alias("piece"))
-              .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767))).alias("bits")).collect())
-    seen = np.zeros((1 << (FILTER_BITS - 15), 4096), np.uint8)
-    for piece, bits in pieces:
-        seen[piece] = np.frombuffer(bits, np.uint8)
-    return seen.ravel()
-
-
 def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id",
                    text_col: str = "text", window: int = 10, k: int = 5) -> DataFrame:
     """Mark the words of documents that repeat a passage of a test item.
@@ -135,7 +122,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", it
     tests = stored(_with_prints(items, k, window, list(range(1, window)), True), "test-fingerprints")
     tests = tests.select("id", "n_words", F.explode("prints").alias("p")).select("id", "n_words", "p.*")
     short_sizes = sorted(r[0] for r in tests.where("size < 0").select(-F.col("size")).distinct().collect())  # below window
-    found = stored(_with_prints(docs, k, window, short_sizes, False, _filter_bits(tests)), "document-fingerprints")
+    found = stored(_with_prints(docs, k, window, short_sizes, False, filter_of(tests, "hash")), "document-fingerprints")
 
     reach = window - k
     d = found.select("row", F.explode("prints").alias("p")).select("row", "p.*").alias("d")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aisle.llm.arrays import ALNUM_WORDS, gram_hashes, mixed, split_words, text_chunks, xxh64
+from aisle.llm.hash_filter import filter_of, may_hold
 from aisle.llm.storage import stored
 
 SHINGLE = 5
 GAPS = (12, 5, 0)  # shingles that two passages may lack between ones they share, widest first
+_FUNCTION = np.uint64(15)
 _PLACE = np.uint64((1 << 26) - 1)  # low bits of a hash that give way to the shingle's place
 
 
@@ -62,7 +64,10 @@ def compact_windows(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[
 
 
 def _signed_windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
-    """``key`` (a hash function's smallest value), ``id`` and ``place`` of each compact window."""
+    """``key``, ``id`` and ``place`` of each compact window.
+
+    The key is the smallest hash, with the number of its hash function as the lowest bits.
+    """
     schema = T.StructType([T.StructField("key", T.LongType()), docs.schema["id"], T.StructField("place", T.IntegerType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +79,7 @@ def _signed_windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
                     _, places, _ = compact_windows(values, first, width)
                     text = np.searchsorted(first, places, "right") - 1
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(values[places].view(np.int64)), batch.column("id")[lo:hi].take(pa.array(text)),
+                        [pa.array((values[places] & ~_FUNCTION | np.uint64(f)).view(np.int64)), batch.column("id")[lo:hi].take(pa.array(text)),
                          pa.array((places - first[text]).astype(np.int32))], ["key", "id", "place"])
 
     return docs.mapInArrow(run, schema)
@@ -95,6 +100,9 @@ def matching_passages(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int
     Each is the widest pair of runs of shared shingles whose sets have a Jaccard
     similarity of at least ``similarity``; ends are in shingles, inclusive.
     """
+    if len(a) >= width and np.array_equal(a, b):
+        return [(0, len(a) - 1, 0, len(a) - 1, 1.0)]
+    tried = set()
     in_a, in_b = np.flatnonzero(np.isin(a, b)), np.flatnonzero(np.isin(b, a))
     found: list[tuple[int, int, int, int, float]] = []
     for i, j in sorted(anchors):
@@ -102,15 +110,29 @@ def matching_passages(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int
             continue
         for gap in GAPS:
             (s, e), (t, u) = _run_around(in_a, i, gap), _run_around(in_b, j, gap)
+            if (s, e, t, u) in tried or min(e - s, u - t) + 1 < width:
+                continue
+            tried.add((s, e, t, u))
             one, two = np.unique(a[s:e + 1]), np.unique(b[t:u + 1])
             both = len(np.intersect1d(one, two, assume_unique=True))
             share = both / (len(one) + len(two) - both)
-            if share >= similarity and min(e - s, u - t) + 1 >= width:
+            if share >= similarity:
                 found.append((s, e, t, u, share))
                 break
     return found
 
 
+def _only(texts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Leave out most texts whose id has none of the hashes, before they are shuffled."""
+    seen = texts.sparkSession.sparkContext.broadcast(filter_of(hashes, "hash"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(seen.value, batch.column("hash").to_numpy()))).select(["id", "text"])
+
+    return stored(texts.select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(run, texts.schema), "involved-texts")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
                       similarity: float = 0.8, hashes: int = 4, min_hashes: int = 2) -> DataFrame:
     """Passages of at least ``min_words`` words that other documents repeat, exactly or nearly.
@@ -129,14 +151,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     width = min_words - SHINGLE + 1
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
     windows = stored(_signed_windows(texts, width, hashes), "windows")
-    shared = stored(windows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"), "shared-keys")
-    members = stored(windows.join(shared, "key"), "shared-windows")
-    ends = members.where("id = low or id = high").groupBy("key", F.col("id").alias("other_id")).agg(F.min("place").alias("other_place"))
-    pairs = (members.join(stored(ends, "first-and-last"), "key").where("id <> other_id and not (id = low and other_id = high)")
-             .groupBy("id", "other_id").agg(F.count_distinct("key").alias("n"), F.collect_set(F.struct("place", "other_place")).alias("anchors"))
-             .where(F.col("n") >= min_hashes).select("id", "other_id", "anchors"))
+    spot = F.struct("id", "place")
+    shared = stored(windows.groupBy("key").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low.id < high.id"), "shared-keys")
+    ends = F.array(F.when(F.col("id") > F.col("low.id"), F.col("low")),
+                   F.when((F.col("id") > F.col("low.id")) & (F.col("id") < F.col("high.id")), F.col("high")))
+    anchor = F.struct(F.col("key").bitwiseAND(F.lit(int(_FUNCTION))).alias("function"), "place", F.col("other.place").alias("other_place"))
+    functions = F.size(F.array_distinct(F.transform("anchors", lambda a: a.function)))
+    pairs = stored(windows.join(shared, "key").select("key", "id", "place", F.explode(F.array_compact(ends)).alias("other"))
+                   .groupBy("id", F.col("other.id").alias("other_id")).agg(F.collect_set(anchor).alias("anchors"))
+                   .where(functions >= min_hashes), "passage-pairs")
+    texts = _only(texts, pairs.select(F.xxhash64("id").alias("hash")).union(pairs.select(F.xxhash64("other_id"))))
     other = texts.select(F.col("id").alias("other_id"), F.col("text").alias("other_text"))
-    both = stored(pairs, "passage-pairs").join(texts, "id").join(other, "other_id").select("id", "text", "other_id", "other_text", "anchors")
+    both = pairs.join(texts, "id").join(other, "other_id").select("id", "text", "other_id", "other_text", "anchors")
     ids = [both.schema["id"], both.schema["other_id"]]
     schema = T.StructType([ids[0], *(T.StructField(c, T.IntegerType()) for c in ("start", "end")), ids[1],
                            *(T.StructField(c, T.IntegerType()) for c in ("other_start", "other_end")), T.StructField("similarity", T.DoubleType())])
