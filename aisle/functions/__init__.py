@@ -14,6 +14,7 @@ from aisle.functions.columns import (
     round_div,
     round_div_int,
     round_half_up,
+    numbered_key,
     surrogate_key,
     utc_date,
     utc_hour,

@@ -105,6 +105,16 @@ def surrogate_key(*cols) -> Column:
     return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("long")
 
 
+def numbered_key(c, prefix: str, digits: int) -> Column:
+    """Key of an id made of ``prefix`` and ``digits`` decimal digits: its number.
+
+    Ids of that form can't share a key. Any other id gets a hashed key above 2**60,
+    out of reach of the numbers (for up to 18 digits).
+    """
+    number = F.substring(_col(c), len(prefix) + 1, digits).try_cast("long")
+    return F.when(_col(c).rlike(f"^{prefix}[0-9]{{{digits}}}\\z"), number).otherwise(surrogate_key(c) + F.lit(1 << 60))
+
+
 def cents(c) -> Column:
     """A money value with two decimals as a whole number of cents (LONG), exactly.
 

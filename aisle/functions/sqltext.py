@@ -23,3 +23,9 @@ def key_sql(*exprs: str) -> str:
     parts = ", ".join(f"coalesce(CAST(({e}) AS VARCHAR), chr(0))" for e in exprs)
     text = f"concat_ws(chr(1), {parts})"
     return f"CAST(('0x' || substr(sha256({text}), 1, 15)) AS BIGINT)"
+
+
+def numbered_key_sql(expr: str, prefix: str, digits: int) -> str:
+    """SQL for ``numbered_key``."""
+    return (f"(CASE WHEN regexp_full_match({expr}, '{prefix}[0-9]{{{digits}}}') "
+            f"THEN CAST(substr({expr}, {len(prefix) + 1}) AS BIGINT) ELSE {key_sql(expr)} + {1 << 60} END)")

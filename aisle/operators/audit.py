@@ -58,16 +58,21 @@ def null_flag_agreement(tx: DataFrame, column: str = "customer_id", flag: str =
                         round_div(F.col("sales"), total, 2, factor=100).alias("share_pct"))
 
 
+class SentinelInUseError(ValueError):
+    """The code for unknown customers is a real customer's id."""
+
+
 def fill_unknown_customer(tx: DataFrame, sentinel: str = UNKNOWN_CUSTOMER) -> DataFrame:
     """Give anonymous sales the unknown-customer code.
 
-    The job fails if any sale already carries the code as a real id, since the
-    two could no longer be told apart.
+    Raises ``SentinelInUseError`` if any sale already carries the code as a real id,
+    since the two could no longer be told apart. That is looked up at once, in a
+    read of the id column that ends at the first such sale.
     """
     cid = F.col("customer_id")
-    checked = F.when(cid == sentinel,
-                     F.raise_error(F.lit(f"customer_id '{sentinel}' is already in use"))).otherwise(cid)
-    filled = F.when(is_blank(cid), F.lit(sentinel)).otherwise(checked)
+    if not tx.filter(cid == sentinel).select(cid).isEmpty():
+        raise SentinelInUseError(f"customer_id '{sentinel}' is already in use")
+    filled = F.when(is_blank(cid), F.lit(sentinel)).otherwise(cid)
     return tx.select(*[filled.alias(c) if c == "customer_id" else F.col(c) for c in tx.columns])
 
 
@@ -305,7 +310,7 @@ def summarize_findings(found: dict[str, DataFrame]) -> DataFrame:
     counts = {
         "duplicate_header_id": found["duplicate_header_id"].agg(
             F.coalesce(F.sum(F.col("rows") - 1), F.lit(0)).alias("n")),
-        "pre_opening_sale": found["pre_opening_sale"].agg(F.count(F.lit(1)).alias("n")),
+        "pre_opening_sale": found["pre_opening_sale"].agg(F.count_distinct("store_id").alias("n")),
     }
     parts = []
     for name, action in AUDIT_ACTIONS:

@@ -174,7 +174,7 @@ checks AS (
         (SELECT 1 FROM stores s WHERE s.store_id = t.store_id)), 'alert'
   UNION ALL SELECT 7, 'incomplete_coverage', (SELECT COUNT(*) FROM ({STORE_DAY_COVERAGE_SQL}) x
         WHERE NOT full_coverage), 'alert'
-  UNION ALL SELECT 8, 'pre_opening_sale', (SELECT COUNT(*) FROM tx_headers t JOIN stores s
+  UNION ALL SELECT 8, 'pre_opening_sale', (SELECT COUNT(DISTINCT t.store_id) FROM tx_headers t JOIN stores s
         ON t.store_id = s.store_id WHERE t.transaction_date < s.opening_date), 'exclude'
   UNION ALL SELECT 9, 'variant_conflict', (SELECT COUNT(*) FROM ({VARIANT_CONFLICTS_SQL}) x), 'exclude')
 SELECT check_name, CAST(n AS BIGINT) AS affected_rows, action, n = 0 AS passed FROM checks

@@ -4,7 +4,7 @@ Each returns the same rows as the operator of the same name in
 ``aisle.operators.model``; the tests run them on DuckDB and compare.
 """
 
-from aisle.functions.sqltext import key_sql as _k
+from aisle.functions.sqltext import numbered_key_sql, key_sql as _k
 
 _BLANK = "(customer_id IS NULL OR trim(customer_id, ' \t') = '')"
 
@@ -41,7 +41,7 @@ UNION ALL SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, -1
 """
 
 DIM_CUSTOMER_SQL = f"""
-SELECT {_k('customer_id')} AS customer_key, customer_id, true AS is_identified, MIN(transaction_date) AS first_tx_date,
+SELECT {numbered_key_sql('customer_id', 'CUST_', 8)} AS customer_key, customer_id, true AS is_identified, MIN(transaction_date) AS first_tx_date,
        CAST(date_trunc('month', MIN(transaction_date)) AS DATE) AS cohort_month
 FROM tx_headers WHERE NOT {_BLANK} GROUP BY customer_id
 UNION ALL SELECT -1, 'CUST_00000', false, NULL, NULL
@@ -77,16 +77,17 @@ WITH promo AS (
   GROUP BY t.transaction_id),
 j AS (
   SELECT l.transaction_id, l.item_id, l.line_number, l.quantity, l.unit_price, l.was_on_promo,
-         row_number() OVER (PARTITION BY l.transaction_id, l.item_id, l.line_number, l.quantity, l.unit_price,
-                            l.was_on_promo) AS ord,
+         row_number() OVER (PARTITION BY l.transaction_id ORDER BY l.line_number NULLS FIRST, l.item_id NULLS FIRST,
+                            l.quantity NULLS FIRST, l.unit_price NULLS FIRST, l.was_on_promo NULLS FIRST) AS place,
          t.transaction_date, t.customer_id, t.store_id, t.total_amount, t.payment_method, t.status
   FROM tx_lines l JOIN tx_headers t ON l.transaction_id = t.transaction_id)
-SELECT {_k('j.transaction_id', 'j.item_id', 'j.line_number', 'j.quantity', 'j.unit_price', 'j.was_on_promo', 'j.ord')}
-         AS transaction_key,
+SELECT CASE WHEN regexp_full_match(j.transaction_id, 'TX_[0-9]{{12}}')
+              THEN CAST(substr(j.transaction_id, 4) AS BIGINT) * {1 << 22} + j.place
+              ELSE {_k('j.transaction_id', 'j.place')} + {1 << 62} END AS transaction_key,
        j.transaction_id, j.item_id, j.line_number, j.transaction_date,
        CAST(strftime(j.transaction_date, '%Y%m%d') AS INTEGER) AS date_key,
        CASE WHEN s.store_id IS NULL THEN -1 ELSE {_k('s.store_id')} END AS store_key,
-       CASE WHEN (j.customer_id IS NULL OR trim(j.customer_id, ' \t') = '') THEN -1 ELSE {_k('j.customer_id')} END
+       CASE WHEN (j.customer_id IS NULL OR trim(j.customer_id, ' \t') = '') THEN -1 ELSE {numbered_key_sql('j.customer_id', 'CUST_', 8)} END
          AS customer_key,
        CASE WHEN p.item_id IS NULL THEN -1 ELSE {_k('p.item_id')} END AS product_key,
        promo.promo_key, j.quantity, j.unit_price, CAST(j.quantity * j.unit_price AS DECIMAL(28,2)) AS line_amount,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aisle.operators import audit
 from aisle.session import run_dir
-from aisle.sources.tables import SALES_SOURCES, read_table, read_tables
+from aisle.sources.tables import SALES_SOURCES, read_stored, read_table, read_tables
 
 
 def _t(spark, folder, *names):
@@ -16,12 +16,12 @@ def _t(spark, folder, *names):
 
 
 def run_table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.table_profile(read_tables(spark, folder, SALES_SOURCES))
+    """Profile the sources as stored, undeclared columns included."""
+    return audit.table_profile({name: read_stored(spark, folder, name) for name in SALES_SOURCES})
 
 
 def run_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    (tx,) = _t(spark, folder, "tx_headers")
-    return audit.completeness(tx)
+    return audit.completeness(read_stored(spark, folder, "tx_headers"))
 
 
 def run_null_flag_agreement(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,16 @@ def conform(df: DataFrame, table: str) -> DataFrame:
                       for f in schema.fields])
 
 
+def read_stored(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Read one source with all the columns it is stored with, undeclared ones too."""
+    if fmt == "parquet":
+        return spark.read.parquet(f"{folder}/{table}.parquet")
+    if fmt == "csv":
+        return (spark.read.option("header", True).option("inferSchema", False)
+                .option("encoding", "UTF-8").csv(f"{folder}/{table}.csv"))
+    raise ValueError(f"unknown format {fmt!r}")
+
+
 def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one source from ``folder`` as a typed DataFrame.
 
@@ -90,14 +100,7 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     every CSV column is read as text and cast by name, because an explicit CSV
     schema would bind by position.
     """
-    if fmt == "parquet":
-        raw = spark.read.parquet(f"{folder}/{table}.parquet")
-    elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("inferSchema", False)
-               .option("encoding", "UTF-8").csv(f"{folder}/{table}.csv"))
-    else:
-        raise ValueError(f"unknown format {fmt!r}")
-    return conform(raw, table)
+    return conform(read_stored(spark, folder, table, fmt), table)
 
 
 def read_tables(spark: SparkSession, folder: str, tables=SALES_SOURCES,

@@ -4,10 +4,12 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from aisle.operators import audit, audit_sql
 from aisle.plans import audits
 from aisle.sources.tables import SCHEMAS
+from aisle.sources.tables import SALES_SOURCES
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
 CASES = [
@@ -92,3 +94,25 @@ def test_pre_opening_day_before_and_day_of(spark):
                                    SCHEMAS["stores"])
     rows = audit.pre_opening_sales(tx, stores).collect()
     assert [(r.bad_sales, r.bad_days, r.bad_amount) for r in rows] == [(1, 1, Decimal("5.00"))]
+
+
+def test_unknown_customer_collision_fails_whatever_is_read(spark):
+    tx = spark.createDataFrame([("T1", "CUST_00000"), ("T2", None)], "transaction_id string, customer_id string")
+    with pytest.raises(audit.SentinelInUseError):
+        audit.fill_unknown_customer(tx).count()
+
+
+def test_profiles_count_columns_as_stored(spark, tmp_path):
+    for name in SALES_SOURCES:
+        table = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        table.withColumn("added", F.lit(None).cast("int")).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = {r.table_name: r.column_count for r in audits.run_table_profile(spark, data_dir("sf0.001")).collect()}
+    after = {r.table_name: r.column_count for r in audits.run_table_profile(spark, str(tmp_path)).collect()}
+    assert after == {name: n + 1 for name, n in before.items()}
+    added = audits.run_completeness(spark, str(tmp_path)).where("column_name = 'added'").first()
+    assert added.missing == added.rows > 0
+
+
+def test_pre_opening_check_counts_stores(spark):
+    report = audits.run_audit_report(spark, data_dir("sf0.01")).where("check_name = 'pre_opening_sale'").first()
+    assert report.affected_rows == audits.run_pre_opening_sales(spark, data_dir("sf0.01")).count()

@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from aisle.functions import round_div, round_div_int, surrogate_key, week_start
+from aisle.functions import numbered_key, round_div, round_div_int, surrogate_key, week_start
 
 
 def _expected(num: Decimal, den: Decimal, digits: int, factor: int = 1):
@@ -43,3 +43,10 @@ def test_surrogate_key_is_stable_and_not_negative(spark):
     keys = [r.key for r in df.select(surrogate_key("k").alias("key")).collect()]
     again = [r.key for r in df.select(surrogate_key("k").alias("key")).collect()]
     assert keys == again and len(set(keys)) == 3 and all(k >= 0 for k in keys)
+
+
+def test_numbered_keys_keep_apart_ids_of_any_form(spark):
+    ids = ["CUST_00000001", "CUST_00000002", "CUST_1", "CUST_000000001", "cust_00000001", "CUST_00000001 ", "x"]
+    df = spark.createDataFrame([(i,) for i in ids], "k string")
+    keys = [r[0] for r in df.select(numbered_key("k", "CUST_", 8)).collect()]
+    assert keys[:2] == [1, 2] and len(set(keys)) == len(ids) and min(keys[2:]) >= 2**60

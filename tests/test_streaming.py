@@ -6,8 +6,10 @@ import shutil
 import tempfile
 from decimal import Decimal
 
+from aisle.plans import feed_jobs
 from aisle.sources.tables import SCHEMAS
 from aisle.streaming import feed_streams as fs
+from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
 
@@ -131,3 +133,30 @@ def test_first_copies_with_rocksdb_state_across_restart(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _rows(spark, name, rows):
+    """Feed rows made up for a test; columns not given are null."""
+    schema = SCHEMAS[name]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def test_refresh_fact_with_lines_before_headers_and_nothing_new(spark, tmp_path):
+    work, at = str(tmp_path), dt.datetime(2025, 7, 1, 10)
+    assert fs.refresh_fact(spark, work).count() == 0
+    line = {"transaction_id": "TX_1", "line_number": 1, "item_id": "ITEM_1", "quantity": 2,
+            "unit_price": Decimal("1.50"), "load_timestamp": at, "source_file": "f"}
+    _rows(spark, "pos_feed_lines", [line]).write.parquet(f"{work}/staging/pos_feed_lines/batch_id=0")
+    assert fs.refresh_fact(spark, work).count() == 0  # held until its header lands
+    assert fs.refresh_fact(spark, work).count() == 0
+    head = {"transaction_id": "TX_1", "store_id": "TIENDA_001", "event_ts": at, "total_amount": Decimal("3.00"),
+            "status": "COMPLETED", "load_timestamp": at, "source_file": "f"}
+    _rows(spark, "pos_feed", [head]).write.parquet(f"{work}/staging/pos_feed/batch_id=0")
+    assert [(r.transaction_id, r.line_amount) for r in fs.refresh_fact(spark, work).collect()] == [("TX_1", Decimal("3.00"))]
+    assert fs.refresh_fact(spark, work).count() == 1
+
+
+def test_upsert_fact_gives_the_same_rows_for_any_cut(spark):
+    cuts = ("2025-06-01T00:00:00+00:00", "2025-07-15T00:00:00+00:00", "2026-01-01T00:00:00+00:00")
+    results = [sorted(map(str, feed_jobs.run_upsert_fact(spark, data_dir("sf0.001"), cut=c).collect())) for c in cuts]
+    assert results[0] == results[1] == results[2] and results[0]
