@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from aisle.llm.arrays import ALNUM_WORDS, gram_hashes, mixed, split_words, text_chunks, xxh64
 from aisle.llm.hash_filter import filter_of, may_hold
-from aisle.llm.storage import stored
+from aisle.llm.storage import discard, stored
 
 SHINGLE = 5
 GAPS = (12, 5, 0)  # shingles that two passages may lack between ones they share, widest first
@@ -160,6 +160,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = stored(windows.join(shared, "key").select("key", "id", "place", F.explode(F.array_compact(ends)).alias("other"))
                    .groupBy("id", F.col("other.id").alias("other_id")).agg(F.collect_set(anchor).alias("anchors"))
                    .where(functions >= min_hashes), "passage-pairs")
+    discard(windows)
+    discard(shared)
     texts = _only(texts, pairs.select(F.xxhash64("id").alias("hash")).union(pairs.select(F.xxhash64("other_id"))))
     other = texts.select(F.col("id").alias("other_id"), F.col("text").alias("other_text"))
     both = pairs.join(texts, "id").join(other, "other_id").select("id", "text", "other_id", "other_text", "anchors")
