@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisle.functions.columns import MICROS_PER_HOUR, hour_of_day, utc_date, utc_hour
+from aisle.operators.sales import DEFAULT_EXCLUDED, valid_sales
 
 UTC = dt.timezone.utc
 DEFAULT_AS_OF = dt.datetime(2025, 7, 28, 12, 0, tzinfo=UTC)
@@ -41,10 +42,10 @@ TIE_BREAK = ["source_file", "event_ts", "total_amount", "status", "payment_metho
              "store_id"]
 
 
-def latest_copies(feed: DataFrame) -> DataFrame:
+def latest_copies(feed: DataFrame, tie_break=TIE_BREAK) -> DataFrame:
     """One row per ``transaction_id``: its copy with the greatest ``load_timestamp``."""
     w = Window.partitionBy("transaction_id").orderBy(F.col("load_timestamp").desc(),
-                                                     *[F.col(c).desc_nulls_last() for c in TIE_BREAK])
+                                                     *[F.col(c).desc_nulls_last() for c in tie_break])
     return feed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -62,6 +63,25 @@ def settled_sales(feed: DataFrame, as_of=DEFAULT_AS_OF, grace=GRACE) -> DataFram
     return latest_copies(settled).withColumn("event_date", utc_date("event_ts"))
 
 
+def current_day_sales(feed: DataFrame, stores: DataFrame, as_of=DEFAULT_AS_OF, grace=GRACE,
+                      excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+    """Sales and GMV per store on the UTC day of ``as_of``, from copies landed before the grace period.
+
+    A sale counts by its latest such copy, so one returned or moved to another day
+    since doesn't. Stores without sales show 0. ``data_current_until`` is the latest
+    arrival among all those copies.
+    """
+    seen = feed.filter(F.col("load_timestamp") < F.lit(_ts(as_of) - _hours(grace)))
+    today = F.lit(_ts(as_of).astimezone(UTC).date())
+    per_store = (valid_sales(latest_copies(seen, FEED_COLUMNS), excluded_stores).filter(utc_date("event_ts") == today)
+                 .groupBy("store_id").agg(F.count(F.lit(1)).alias("sales"), F.sum("total_amount").alias("gmv")))
+    listed = stores.select("store_id").distinct().filter(~F.col("store_id").isin(list(excluded_stores)))
+    return listed.join(per_store, "store_id", "full").select(
+        "store_id", F.coalesce("sales", F.lit(0)).cast("long").alias("sales"),
+        F.coalesce("gmv", F.lit(0)).cast("decimal(28,2)").alias("gmv"),
+        seen.select(F.max("load_timestamp")).scalar().alias("data_current_until"))
+
+
 def data_freshness(feed: DataFrame, as_of=DEFAULT_AS_OF, grace=GRACE) -> DataFrame:
     """The data-current-until time: latest arrival among settled copies, and their count."""
     cut = _ts(as_of) - _hours(grace)

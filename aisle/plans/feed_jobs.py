@@ -23,6 +23,11 @@ def run_settled_sales(spark: SparkSession, folder: str) -> DataFrame:
     return feed.settled_sales(f)
 
 
+def run_current_day_sales(spark: SparkSession, folder: str) -> DataFrame:
+    f, stores = _t(spark, folder, "pos_feed", "stores")
+    return feed.current_day_sales(f, stores)
+
+
 def run_data_freshness(spark: SparkSession, folder: str) -> DataFrame:
     (f,) = _t(spark, folder, "pos_feed")
     return feed.data_freshness(f)

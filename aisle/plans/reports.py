@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aisle.operators import sales
+from aisle.operators import planning, sales
+from aisle.session import run_dir
 from aisle.sources.tables import read_table
 
 
@@ -50,3 +51,21 @@ def run_stockout_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def run_promo_uplift(spark: SparkSession, folder: str) -> DataFrame:
     tx, lines, products = _t(spark, folder, "tx_headers", "tx_lines", "products")
     return sales.promo_uplift(tx, lines, products)
+
+
+def run_basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the counts of item pairs, then compare them."""
+    tx, lines = _t(spark, folder, "tx_headers", "tx_lines")
+    path = run_dir(spark, "item-pairs")
+    planning.item_pair_baskets(tx, lines).write.parquet(path)
+    return planning.basket_affinity(spark.read.schema("item_a string, item_b string, baskets long").parquet(path))
+
+
+def run_experiment_effect(spark: SparkSession, folder: str) -> DataFrame:
+    tx, promos = _t(spark, folder, "tx_headers", "store_promotions")
+    return planning.experiment_effect(tx, promos)
+
+
+def run_item_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    tx, lines = _t(spark, folder, "tx_headers", "tx_lines")
+    return planning.item_demand_forecast(tx, lines)
