@@ -6,7 +6,7 @@ import shutil
 import tempfile
 from decimal import Decimal
 
-from aisle.plans import feed_jobs
+from aisle.plans import feed_jobs, star
 from aisle.sources.tables import SCHEMAS
 from aisle.streaming import feed_streams as fs
 from tests.conftest import data_dir
@@ -160,3 +160,47 @@ def test_upsert_fact_gives_the_same_rows_for_any_cut(spark):
     cuts = ("2025-06-01T00:00:00+00:00", "2025-07-15T00:00:00+00:00", "2026-01-01T00:00:00+00:00")
     results = [sorted(map(str, feed_jobs.run_upsert_fact(spark, data_dir("sf0.001"), cut=c).collect())) for c in cuts]
     assert results[0] == results[1] == results[2] and results[0]
+
+
+def test_star_takes_landed_sales_and_keeps_history_keys(spark, tmp_path):
+    work, day = str(tmp_path), dt.date(2025, 6, 30)
+    head = lambda tid: {"transaction_id": tid, "store_id": "S1", "transaction_date": day, "total_amount": Decimal("3.00"), "status": "COMPLETED"}
+    line = lambda tid, item, n, **more: {"transaction_id": tid, "item_id": item, "line_number": n, "quantity": 1,
+                                         "unit_price": Decimal("1.00"), "source_file": "f"} | more
+    history = {name: _rows(spark, name, []) for name in ("products", "vendor_master", "store_promotions")} | {
+        "stores": _rows(spark, "stores", [{"store_id": "S1", "format": "EXPRESS", "opening_date": dt.date(2020, 1, 1)}]),
+        "tx_headers": _rows(spark, "tx_headers", [head("TX_000000000001"), head("TX_000000000002")]),
+        "tx_lines": _rows(spark, "tx_lines", [line("TX_000000000001", "A", 1), line("TX_000000000001", "B", 2), line("TX_000000000002", "A", 1)])}
+    before = {(r.transaction_id, r.item_id): r.transaction_key for r in star.merge_feed_into_star(spark, history, work).collect()}
+    assert len(before) == 3
+
+    def land(name, part, rows):
+        _rows(spark, name, rows).coalesce(1).write.parquet(f"{work}/landing/{name}/{part}")
+
+    def merged():
+        for q in fs.fact_merge_streams(spark, f"{work}/landing/pos_feed", f"{work}/landing/pos_feed_lines", work):
+            q.awaitTermination()
+        return {(r.transaction_id, r.item_id): r for r in star.merge_feed_into_star(spark, history, work).collect()}
+
+    # Made-up feed: item A of the first sale is corrected, a new sale lands, and one line has no header yet.
+    at = dt.datetime(2025, 7, 1, 10)
+    sale = {"store_id": "S1", "customer_id": "CUST_00000007", "event_ts": at, "status": "COMPLETED", "load_timestamp": at, "source_file": "f"}
+    land("pos_feed", "a", [sale | {"transaction_id": "TX_000000000003"}])
+    land("pos_feed_lines", "a", [line("TX_000000000001", "A", 1, quantity=5, load_timestamp=at), line("TX_000000000003", "A", 1),
+                                 line("TX_000000000004", "A", 1, load_timestamp=at)])
+    got = merged()
+    assert {k[0][-1] + k[1]: r.quantity for k, r in got.items()} == {"1A": 5, "1B": 1, "2A": 1, "3A": 1}
+    assert len({r.transaction_key for r in got.values()}) == 4
+    assert all(got[k].transaction_key == before[k] for k in before if k != ("TX_000000000001", "A"))
+    new = got["TX_000000000003", "A"]
+    assert (new.customer_key, new.date_key, new.is_excluded) == (7, 20250701, False)
+    assert new.load_timestamp is not None  # the time its file was written
+
+    # The new sale moves to the next day, and the missing header lands.
+    later = at + dt.timedelta(days=1)
+    land("pos_feed", "b", [sale | {"transaction_id": t, "event_ts": later, "load_timestamp": later} for t in ("TX_000000000003", "TX_000000000004")])
+    got = merged()
+    assert len(got) == 5 and got["TX_000000000003", "A"].transaction_date == later.date()
+    assert not os.path.exists(f"{work}/star/fact_transactions/transaction_date=2025-07-01")
+    assert spark.read.parquet(f"{work}/star/dim_customer").where("customer_key = 7").count() == 1
+    assert spark.read.parquet(f"{work}/star/dim_date").agg({"full_date": "max"}).first()[0] == later.date()
