@@ -13,7 +13,6 @@ from aisle.functions.columns import (
     quarter_start,
     round_div,
     round_div_int,
-    round_half_up,
     numbered_key,
     surrogate_key,
     utc_date,

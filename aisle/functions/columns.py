@@ -39,11 +39,6 @@ def round_div(num, den, digits: int, factor: int = 1) -> Column:
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double")).otherwise(value)
 
 
-def round_half_up(x, digits: int) -> Column:
-    """Round a decimal or integer half away from zero and return a double."""
-    return F.round(_col(x).cast("decimal(38,6)"), digits).cast("double")
-
-
 def is_blank(c) -> Column:
     """True when the text is NULL, empty, or only spaces and tabs."""
     c = _col(c)

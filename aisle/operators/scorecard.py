@@ -35,12 +35,6 @@ def kpi_rows(tables: dict[str, DataFrame], as_of=None, days=None, daily=None,
     }
 
 
-def alert_rows(tables: dict[str, DataFrame], k: dict[str, DataFrame], as_of=None, days=None) -> DataFrame:
-    """All bad-data alerts over the KPIs, in the common alert shape."""
-    daily = kpis.daily_store_stockout(tables["tx_headers"], tables["tx_lines"], as_of=as_of, days=days)
-    return alerts_from(k, daily)
-
-
 def alerts_from(k: dict[str, DataFrame], daily_stockout: DataFrame) -> DataFrame:
     """The eight checks over KPI outputs and the store-day stock-out table."""
     daily = daily_stockout
@@ -95,18 +89,3 @@ def attach_alerts(card: DataFrame, alerts: DataFrame) -> DataFrame:
     card = (card.join(rules, ["kpi", "entity", "period_start"], "left")
             .withColumn("alert_rules", F.coalesce("alert_rules", F.array().cast(ArrayType(StringType())))))
     return card.select("kpi", "entity", "period_start", "value", "meets_target", "alert_rules")
-
-
-def kpi_scorecard(tables: dict[str, DataFrame], as_of=None) -> tuple[DataFrame, DataFrame]:
-    """The scorecard (one row per KPI, entity and period) and the alerts behind it.
-
-    The stock-out KPI and its spike check share one selling-day table and one
-    ``as_of``, so Spark plans their common part once.
-    """
-    if as_of is None:
-        as_of = kpis.default_as_of(tables["tx_headers"])
-    daily = daily_item_sales(tables["tx_headers"], tables["tx_lines"])
-    days = kpis.selling_days(tables["tx_headers"], tables["tx_lines"], daily=daily)
-    k = kpi_rows(tables, as_of, days, daily, kpis.store_day_summary(tables["tx_headers"]))
-    alerts = alert_rows(tables, k, as_of, days)
-    return attach_alerts(card_rows(k), alerts), alerts

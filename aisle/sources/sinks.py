@@ -1,4 +1,4 @@
-"""Sinks: a date-partitioned table that can be rewritten by partition, and whole-table replacement."""
+"""Sinks: a partitioned table that can be rewritten or merged into by partition."""
 
 from __future__ import annotations
 
@@ -69,24 +69,6 @@ def _empty_partitions(spark: SparkSession, df: DataFrame, path: str, partition_c
         spark.catalog.dropTempView(nothing)
 
 
-def partition_values(spark: SparkSession, path: str, partition_col: str = "transaction_date") -> list:
-    """Values of the partition column present in a written table (one small aggregate)."""
-    return [r[0] for r in spark.read.parquet(path).select(partition_col).distinct().collect()]
-
-
-def replace_table(df: DataFrame, path: str, staging: str) -> DataFrame:
-    """Materialise ``df`` at ``staging`` in full, then copy it over ``path``.
-
-    Readers of ``path`` are never offered a half-computed result: the copy starts
-    only after the complete result exists at ``staging``, and it is a plain
-    overwrite of files already computed. Returns the table as read from ``path``.
-    """
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def upsert_partitions(updates: DataFrame, path: str, staging: str, merge, partition_col: str) -> DataFrame:
     """Merge ``updates`` into the partitioned table at ``path``, rewriting only touched partitions.
 
