@@ -1,11 +1,13 @@
-"""Near-duplicate passages across documents, found with compact windows of min-hashes."""
+"""Near-duplicate passages across documents, found with windows of shingles and their min-hashes."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,6 @@ from aisle.llm.storage import discard, stored
 
 SHINGLE = 5
 GAPS = (12, 5, 0)  # shingles that two passages may lack between ones they share, widest first
-_FUNCTION = np.uint64(15)
 _PLACE = np.uint64((1 << 26) - 1)  # low bits of a hash that give way to the shingle's place
 
 
@@ -32,68 +33,103 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], counts)], first
 
 
-def compact_windows(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Left end, place of the smallest hash, and right end of each compact window.
-
-    Any sequence that lies between the ends and holds the place has its smallest hash
-    there. These are the nodes of each text's Cartesian tree whose subtrees are at
-    least ``width`` wide. Each of them is the minimum of some ``width`` neighbours, as
-    are its ancestors, so the tree is built from those sliding minima alone.
-    """
-    n = len(hashes) - width + 1
-    if n <= 0:
-        return (np.empty(0, np.int64),) * 3
+def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Smallest hash of each run of ``width`` neighbours, with its place as the low bits."""
     least, span = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64), 1
     while 2 * span <= width:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
-    least = np.minimum(least[:n], least[width - span:width - span + n])
+    n = len(hashes) - width + 1
+    return np.minimum(least[:n], least[width - span:width - span + n])
+
+
+def _signed_windows(texts: pa.Array, width: int, hashes: int) -> tuple[np.ndarray, ...]:
+    """All windows of ``width`` shingles: text, start, sum of the shingles' hashes, and signatures and places of the minima.
+
+    Signatures and places have one row for each hash function. Starts and places count
+    from the start of the text.
+    """
+    grams, first = _shingles(texts)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    places = np.unique((least[text[:n] == text[width - 1:]] & _PLACE).astype(np.int64))
-    values, owners = (hashes[places] & ~_PLACE).tolist(), text[places].tolist()
-    left, right = first[text[places]], first[text[places] + 1] - 1
-    path: list[int] = []  # from the root to the latest node
-    for i, (value, owner) in enumerate(zip(values, owners)):
-        while path and (owners[path[-1]] != owner or values[path[-1]] > value):
-            node = path.pop()
-            if owners[node] == owner:
-                right[node] = places[i] - 1
-        if path:
-            left[i] = places[path[-1]] + 1
-        path.append(i)
-    return left, places, right
-
-
-def _signed_windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
-    """``key``, ``id`` and ``place`` of each compact window.
-
-    The key is the smallest hash, with the number of its hash function as the lowest bits.
+    n = max(0, len(grams) - width + 1)
+    starts = np.flatnonzero(text[:n] == text[len(text) - n:])
+    if not len(starts):
+        none = np.empty(0, np.int64)
+        return none, none, none.view(np.uint64), np.empty((hashes, 0), np.uint64), np.empty((hashes, 0), np.int64)
+    owner = text[starts]
+    signatures, places = [], []
+    for f in range(hashes):
+        least = _window_minima(mixed(grams ^ np.uint64(0x9E3779B97F4A7C15 * (f + 1) % 2**64)), width)[starts]
+        signatures.append(mixed((least & ~_PLACE) + np.uint64(f)))
+        places.append((least & _PLACE).astype(np.int64) - first[owner])
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(grams))))
+    return owner, starts - first[owner], sums[starts + width] - sums[starts], np.array(signatures), np.array(places)
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the columns differs from the row before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
+
+
+def _minima(docs: DataFrame, width: int, hashes: int) -> DataFrame:
+    """``key`` and ``id`` of the smallest hashes of each text's windows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi in text_chunks(batch.column("text")):
+                owner, _, _, signatures, _ = _signed_windows(batch.column("text")[lo:hi], width, hashes)
+                for keys in signatures:
+                    at = _changes(owner, keys)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), batch.column("id")[lo:hi].take(pa.array(owner[at]))], ["key", "id"])
+
+    return docs.mapInArrow(run, T.StructType([T.StructField("key", T.LongType()), docs.schema["id"]]))
+
+
+def _marked_windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
+    """``key``, ``id`` and ``place`` of the windows that other documents may repeat.
+
+    One key stands for all shingles of a window, so documents with the same exact passage
+    share it. One more for each two hash functions stands for both smallest hashes of a
+    window, which near copies share too. Windows with a smallest hash that no other
+    document has are left out, as they can't share such a key.
     """
+    minima = _minima(docs, width, hashes).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    repeated = docs.sparkSession.sparkContext.broadcast(filter_of(minima, "key"))
     schema = T.StructType([T.StructField("key", T.LongType()), docs.schema["id"], T.StructField("place", T.IntegerType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi in text_chunks(batch.column("text")):
-                grams, first = _shingles(batch.column("text")[lo:hi])
-                for f in range(hashes):
-                    values = mixed(grams ^ np.uint64(0x9E3779B97F4A7C15 * (f + 1) % 2**64))
-                    _, places, _ = compact_windows(values, first, width)
-                    text = np.searchsorted(first, places, "right") - 1
+                ids = batch.column("id")[lo:hi]
+                owner, starts, sums, signatures, places = _signed_windows(batch.column("text")[lo:hi], width, hashes)
+                shared = np.array([may_hold(repeated.value, s) for s in signatures])
+                at = np.flatnonzero(shared.all(0))
+                found = [(mixed(sums[at]), owner[at], starts[at])]
+                for f, g in combinations(range(hashes), 2):
+                    at = np.flatnonzero(shared[f] & shared[g])
+                    at = at[_changes(owner[at], places[f][at], places[g][at])]
+                    found.append((mixed(signatures[f][at] ^ (signatures[g][at] >> np.uint64(1))), owner[at], places[f][at]))
+                for keys, texts, spots in found:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array((values[places] & ~_FUNCTION | np.uint64(f)).view(np.int64)), batch.column("id")[lo:hi].take(pa.array(text)),
-                         pa.array((places - first[text]).astype(np.int32))], ["key", "id", "place"])
+                        [pa.array(keys.view(np.int64)), ids.take(pa.array(texts)), pa.array(spots.astype(np.int32))], schema.names)
 
     return docs.mapInArrow(run, schema)
 
 
-def _run_around(shared: np.ndarray, place: int, gap: int) -> tuple[int, int]:
-    """First and last of the shared places around ``place`` with at most ``gap`` others between."""
-    at = int(np.searchsorted(shared, place))
+def _runs(shared: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last places of the runs of shared places with at most ``gap`` others between."""
     breaks = np.flatnonzero(np.diff(shared) > gap + 1)
-    k = int(np.searchsorted(breaks, at))
-    return int(shared[breaks[k - 1] + 1 if k else 0]), int(shared[breaks[k] if k < len(breaks) else -1])
+    return shared[np.concatenate(([0], breaks + 1))], shared[np.concatenate((breaks, [len(shared) - 1]))]
+
+
+def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    one, two = np.unique(a), np.unique(b)
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return both / (len(one) + len(two) - both)
 
 
-def matching_passages(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]], width: int,
+def matching_passages(a: np.ndarray, b: np.ndarray, anchors: np.ndarray, width: int,
                       similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Verified passages around places where two texts have the same shingle.
 
@@ -102,23 +138,23 @@ def matching_passages(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int
     """
     if len(a) >= width and np.array_equal(a, b):
         return [(0, len(a) - 1, 0, len(a) - 1, 1.0)]
-    tried = set()
+    anchors = anchors[(anchors < (len(a), len(b))).all(1)]
+    anchors = anchors[a[anchors[:, 0]] == b[anchors[:, 1]]]
     in_a, in_b = np.flatnonzero(np.isin(a, b)), np.flatnonzero(np.isin(b, a))
     found: list[tuple[int, int, int, int, float]] = []
-    for i, j in sorted(anchors):
-        if i >= len(a) or j >= len(b) or a[i] != b[j] or any(s <= i <= e and t <= j <= u for s, e, t, u, _ in found):
-            continue
-        for gap in GAPS:
-            (s, e), (t, u) = _run_around(in_a, i, gap), _run_around(in_b, j, gap)
-            if (s, e, t, u) in tried or min(e - s, u - t) + 1 < width:
+    for gap in GAPS if len(anchors) else ():
+        (from_a, to_a), (from_b, to_b) = _runs(in_a, gap), _runs(in_b, gap)
+        runs = np.stack((np.searchsorted(from_a, anchors[:, 0], "right"), np.searchsorted(from_b, anchors[:, 1], "right")), 1) - 1
+        done = np.zeros(len(anchors), bool)
+        for k, m in np.unique(runs, axis=0):
+            s, e, t, u = int(from_a[k]), int(to_a[k]), int(from_b[m]), int(to_b[m])
+            if min(e - s, u - t) + 1 < width:
                 continue
-            tried.add((s, e, t, u))
-            one, two = np.unique(a[s:e + 1]), np.unique(b[t:u + 1])
-            both = len(np.intersect1d(one, two, assume_unique=True))
-            share = both / (len(one) + len(two) - both)
+            share = _jaccard(a[s:e + 1], b[t:u + 1])
             if share >= similarity:
                 found.append((s, e, t, u, share))
-                break
+                done |= (runs == (k, m)).all(1)
+        anchors = anchors[~done]
     return found
 
 
@@ -134,13 +170,15 @@ def _only(texts: DataFrame, hashes: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
-                      similarity: float = 0.8, hashes: int = 4, min_hashes: int = 2) -> DataFrame:
+                      similarity: float = 0.8, hashes: int = 4) -> DataFrame:
     """Passages of at least ``min_words`` words that other documents repeat, exactly or nearly.
 
-    Compact windows with the same smallest hash mark possible passages. Each document
-    is compared with the first and the last document that share a window with it,
-    not with all of them, so a passage in n documents gives at most 2n pairs. Pairs
-    that meet under ``min_hashes`` of the hash functions' windows are verified on the
+    Windows of ``min_words`` words mark possible passages if all their shingles, or their
+    smallest hashes under two of the hash functions, are the same. For each such window
+    a document is compared with the first and the last document that have it, not with
+    all of them, so a passage in n documents gives at most 2n pairs for a window. As
+    those have the same window and not just one shingle of it, a common phrase doesn't
+    hide the documents that repeat the passage around it. Pairs are verified on the
     whole texts by the Jaccard similarity of their five-word shingles.
 
     Returns ``id``, ``start``, ``end`` (in words, end exclusive), the same for the
@@ -150,16 +188,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     width = min_words - SHINGLE + 1
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    windows = stored(_signed_windows(texts, width, hashes), "windows")
+    windows = stored(_marked_windows(texts, width, hashes), "windows")
     spot = F.struct("id", "place")
     shared = stored(windows.groupBy("key").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low.id < high.id"), "shared-keys")
     ends = F.array(F.when(F.col("id") > F.col("low.id"), F.col("low")),
                    F.when((F.col("id") > F.col("low.id")) & (F.col("id") < F.col("high.id")), F.col("high")))
-    anchor = F.struct(F.col("key").bitwiseAND(F.lit(int(_FUNCTION))).alias("function"), "place", F.col("other.place").alias("other_place"))
-    functions = F.size(F.array_distinct(F.transform("anchors", lambda a: a.function)))
-    pairs = stored(windows.join(shared, "key").select("key", "id", "place", F.explode(F.array_compact(ends)).alias("other"))
-                   .groupBy("id", F.col("other.id").alias("other_id")).agg(F.collect_set(anchor).alias("anchors"))
-                   .where(functions >= min_hashes), "passage-pairs")
+    anchor = F.struct("place", F.col("other.place").alias("other_place"))
+    pairs = stored(windows.join(shared, "key").select("id", "place", F.explode(F.array_compact(ends)).alias("other"))
+                   .groupBy("id", F.col("other.id").alias("other_id")).agg(F.collect_set(anchor).alias("anchors")), "passage-pairs")
     discard(windows)
     discard(shared)
     texts = _only(texts, pairs.select(F.xxhash64("id").alias("hash")).union(pairs.select(F.xxhash64("other_id"))))
@@ -175,9 +211,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 part = batch.slice(lo, hi - lo)
                 (a, first_a), (b, first_b) = _shingles(part.column("text")), _shingles(part.column("other_text"))
                 rows, found = [], []
-                for i, anchors in enumerate(part.column("anchors").to_pylist()):
+                ends = np.cumsum(pc.list_value_length(part.column("anchors")).to_numpy())
+                places = np.stack([x.to_numpy() for x in part.column("anchors").flatten().flatten()], 1)
+                for i, anchors in enumerate(np.split(places, ends[:-1])):
                     passages = matching_passages(a[first_a[i]:first_a[i + 1]], b[first_b[i]:first_b[i + 1]],
-                                                 [(x["place"], x["other_place"]) for x in anchors], width, similarity)
+                                                 anchors, width, similarity)
                     found += passages
                     rows += [i] * len(passages)
                 at = pa.array(rows, pa.int64())
