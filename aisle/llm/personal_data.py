@@ -116,19 +116,32 @@ def text_nodes(text: str) -> list[Node]:
     return sorted(nodes)
 
 
-def _links(texts: list[list[Node]]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of neighbouring nodes, and of nodes with the latest earlier node of the same link."""
+def _links(texts: list[list[Node]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of neighbouring nodes, pairs of nodes with the same link, and which nodes are copies.
+
+    A copy has no fixed format but the link of a string that has one. It is paired with
+    the first such string of each label, so all copies get the same evidence however
+    many there are. Nodes of a link without any fixed format are paired with the first of them.
+    """
     chain, skip, base = [], [], 0
+    copies = np.zeros(sum(map(len, texts)), bool)
     for nodes in texts:
-        last: dict[str, int] = {}
+        chain += [(i - 1, i) for i in range(base + 1, base + len(nodes))]
+        fixed: dict[str, dict[int, int]] = {}
+        for i, node in enumerate(nodes, base):
+            if node.label != OTHER:
+                fixed.setdefault(node.link, {}).setdefault(node.label, i)
+        first: dict[str, int] = {}
         for i, node in enumerate(nodes, base):
-            if i > base:
-                chain.append((i - 1, i))
-            if node.link in last:
-                skip.append((last[node.link], i))
-            last[node.link] = i
+            if node.label != OTHER:
+                continue
+            if node.link in fixed:
+                copies[i] = True
+                skip += [(j, i) for j in fixed[node.link].values()]
+            elif first.setdefault(node.link, i) != i:
+                skip.append((first[node.link], i))
         base += len(nodes)
-    return np.array(chain, np.int64).reshape(-1, 2), np.array(skip, np.int64).reshape(-1, 2)
+    return np.array(chain, np.int64).reshape(-1, 2), np.array(skip, np.int64).reshape(-1, 2), copies
 
 
 class Potentials(NamedTuple):
@@ -154,11 +167,11 @@ def label_probabilities(texts: list[list[Node]], model: Potentials, rounds: int
     nodes = [n for t in texts for n in t]
     if not nodes:
         return np.empty((0, OTHER + 1))
+    chain, skip, _ = _links(texts)
     own = np.array([model.shapes.get(n.shape, model.unseen) for n in nodes])
     known = np.array([n.label for n in nodes])
-    own[known < OTHER] = -30.0
+    own[known < OTHER] = -1e9  # so that no number of copies outvotes it
     own[known < OTHER, known[known < OTHER]] = 0.0
-    chain, skip = _links(texts)
     source = np.concatenate((chain[:, 0], skip[:, 0], chain[:, 1], skip[:, 1]))
     target = np.concatenate((chain[:, 1], skip[:, 1], chain[:, 0], skip[:, 0]))
     kind = np.tile(np.repeat((0, 1), (len(chain), len(skip))), 2) + np.repeat((0, 2), len(source) // 2)
@@ -195,11 +208,10 @@ def fit_potentials(docs: DataFrame, text_col: str = "text", consistency: float =
     """
 
     def count(batch: pa.RecordBatch, texts: list[list[Node]]) -> pa.RecordBatch:
-        nodes, (chain, skip) = [n for t in texts for n in t], _links(texts)
+        nodes, (chain, _, copies) = [n for t in texts for n in t], _links(texts)
         labels = np.array([n.label for n in nodes], np.int64)
-        copied = {int(i) for a, b in skip for i in (a, b) if min(labels[a], labels[b]) < OTHER == labels[i]}
-        found = Counter((n.shape, OTHER, n.label) for i, n in enumerate(nodes) if i not in copied)
-        found.update(("", int(a), int(b)) for a, b in labels[chain])
+        found = Counter((n.shape, OTHER, n.label) for n, copy in zip(nodes, copies) if not copy)
+        found.update(("", int(a), int(b)) for a, b in labels[chain[~copies[chain].any(1)]])
         columns = list(zip(*((*key, n) for key, n in found.items()))) or [()] * 4
         types = (pa.string(), pa.int32(), pa.int32(), pa.int64())
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shape", "before", "label", "n"])
