@@ -162,13 +162,14 @@ def label_probabilities(texts: list[list[Node]], model: Potentials, rounds: int
     """Label probabilities of all nodes of many texts by loopy belief propagation.
 
     All texts form one graph without links between them, and each round sends all
-    messages at once. Nodes of fixed formats keep their label.
+    messages at once. Nodes of fixed formats keep their label. What shapes tell comes from
+    strings that are no copies, so it says nothing about copies: they start from the prior.
     """
     nodes = [n for t in texts for n in t]
     if not nodes:
         return np.empty((0, OTHER + 1))
-    chain, skip, _ = _links(texts)
-    own = np.array([model.shapes.get(n.shape, model.unseen) for n in nodes])
+    chain, skip, copies = _links(texts)
+    own = np.array([model.unseen if copy else model.shapes.get(n.shape, model.unseen) for n, copy in zip(nodes, copies)])
     known = np.array([n.label for n in nodes])
     own[known < OTHER] = -1e9  # so that no number of copies outvotes it
     own[known < OTHER, known[known < OTHER]] = 0.0
@@ -204,7 +205,8 @@ def fit_potentials(docs: DataFrame, text_col: str = "text", consistency: float =
 
     A string without such a label counts as other, unless it is linked to one that
     has a label: then it may be a copy and doesn't count. ``consistency`` is the log
-    odds that linked strings have the same label.
+    odds that linked strings have the same label. Both neighbours together move the log
+    odds by at most half of that, so they can't outvote a link.
     """
 
     def count(batch: pa.RecordBatch, texts: list[list[Node]]) -> pa.RecordBatch:
@@ -230,7 +232,7 @@ def fit_potentials(docs: DataFrame, text_col: str = "text", consistency: float =
             pairs[before, label] += n
     joint = pairs / pairs.sum()
     chain = np.log(joint / np.outer(joint.sum(1), joint.sum(0)))
-    return Potentials({s: np.log(n / n.sum()) for s, n in shapes.items()}, np.log(prior), np.clip(chain, -1, 1),
+    return Potentials({s: np.log(n / n.sum()) for s, n in shapes.items()}, np.log(prior), np.clip(chain, -consistency / 8, consistency / 8),
                       consistency * np.eye(OTHER + 1))
 
 
