@@ -62,7 +62,7 @@ RULES = [
 # A line break inside a sentence, with the comment mark that may start the next line.
 _WRAPPED = r"(?<![.!?:;\s])[ \t]*\r?\n[ \t]*(?:(?:#|//|\*)[ \t]*)?(?=[a-z(]|[A-Z]{2})"
 _SOME_WORD = "(?i)licen[cs]e|permission|software|redistrib|warranty"  # every known sentence has one of these
-_SENTENCE_END = r"[.!?]+(?=\s)|[\r\n]+"
+_SENTENCE_END = r"[.!?;:]+(?=\s)|[\r\n]+"  # known sentences end at ; and : too, so texts on one line are cut alike
 
 
 def _literal_map(pairs: dict[str, str]) -> Column:
