@@ -51,8 +51,8 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int
         lo = hi
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Split texts into words with A-Z in lower case; a null text has no words."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = True) -> Words:
+    """Split texts into words, with A-Z in lower case unless ``lower`` is off; a null text has no words."""
     parts = [x or b"" for x in texts.cast(pa.binary()).to_pylist()]
     raw = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
     text_ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)
@@ -61,7 +61,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     kept = inside.copy()
     kept[edges[1::2]] = True
-    data = np.where(inside, _LOWER[raw], np.uint8(32))[kept]
+    data = np.where(inside, _LOWER[raw] if lower else raw, np.uint8(32))[kept]
     ends = np.cumsum(lengths + 1) - 1
     return Words(data, ends - lengths, ends, np.searchsorted(starts, np.concatenate(([0], text_ends))))
 
@@ -140,3 +140,19 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
         for j in range(k):
             h = _turn(h * _P1, 29) + words[j:j + n]
     return mixed(h)
+
+
+def alike(hashes: np.ndarray, turn: int = 0) -> np.ndarray:
+    """For each 64-bit hash the place of an equal one, which is the same for nearly all that are equal.
+
+    One pass through a table of slots, in place of a sort. Hashes that lose their slot to
+    another one stay alone; with another ``turn`` others do.
+    """
+    bits = max(10, (4 * len(hashes)).bit_length())
+    with np.errstate(over="ignore"):
+        slot = ((hashes * (_P1 + np.uint64(2 * turn))) >> np.uint64(64 - bits)).astype(np.int64)
+    own = np.arange(len(hashes), dtype=np.int64)
+    last = np.zeros(1 << bits, np.int64)
+    last[slot] = own
+    found = last[slot]
+    return np.where(hashes[found] == hashes, found, own)

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, licenses, passages, personal_data, secrets, simhash, tokens, toxicity, vector_search
+from aisle.llm import decontaminate, licenses, passages, personal_data, secrets, simhash, tokens, toxicity, vector_search, word_runs
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -117,3 +117,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share, exactly or with a similarity of 0.8."""
     found = passages.repeated_passages(table(spark, folder, "documents"), min_words=50, similarity=0.8)
     return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic word runs in each text, the most repeated one, and digests of all runs and of the collapsed text.
+
+    The most repeated run has the most periods, counted exactly; ties go to the first, then to the shortest period.
+    """
+    found = word_runs.word_runs(docs, min_words=24, min_repeats=3)
+    by_repeats = F.array_sort("runs", lambda a, b: F.signum(b.length * a.period - a.length * b.period).cast("int"))
+    top = F.get(by_repeats, F.lit(0))  # runs come by start, then period, and the sort keeps that order in ties
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return (found.select(F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), top.alias("top"),
+                         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "top.start", "top.length", "top.period",
+                    F.floor(F.col("top.length") * 1000 / F.col("top.period")).cast("long").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
