@@ -145,14 +145,19 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
 def alike(hashes: np.ndarray, turn: int = 0) -> np.ndarray:
     """For each 64-bit hash the place of an equal one, which is the same for nearly all that are equal.
 
-    One pass through a table of slots, in place of a sort. Hashes that lose their slot to
-    another one stay alone; with another ``turn`` others do.
+    Two passes through a table of slots take the place of a sort. Hashes that lose their
+    slot to another one both times stay alone; with another ``turn`` others do.
     """
-    bits = max(10, (4 * len(hashes)).bit_length())
-    with np.errstate(over="ignore"):
-        slot = ((hashes * (_P1 + np.uint64(2 * turn))) >> np.uint64(64 - bits)).astype(np.int64)
     own = np.arange(len(hashes), dtype=np.int64)
-    last = np.zeros(1 << bits, np.int64)
-    last[slot] = own
-    found = last[slot]
-    return np.where(hashes[found] == hashes, found, own)
+    found, rest = own.copy(), own
+    for k in (2 * turn, 2 * turn + 1):
+        bits = min(20, max(10, (4 * len(rest)).bit_length()))
+        with np.errstate(over="ignore"):
+            slot = ((hashes[rest] * (_P1 + np.uint64(2 * k))) >> np.uint64(64 - bits)).astype(np.int64)
+        last = np.zeros(1 << bits, np.int64)
+        last[slot] = rest
+        other = last[slot]
+        equal = hashes[other] == hashes[rest]
+        found[rest[equal]] = other[equal]
+        rest = rest[~equal]
+    return found

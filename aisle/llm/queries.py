@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, licenses, passages, personal_data, secrets, simhash, tokens, toxicity, vector_search, word_runs
+from aisle.llm import decontaminate, language, licenses, passages, personal_data, secrets, simhash, tokens, toxicity, vector_search, word_runs
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -133,3 +133,11 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_runs", "top.start", "top.length", "top.period",
                     F.floor(F.col("top.length") * 1000 / F.col("top.period")).cast("long").alias("exponent_milli"),
                     "runs_sha256", "collapsed_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document by models of the documents whose language is known, but for a held-out fifth."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    found = language.identify(docs, language.train(docs.where(~held_out))).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
