@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.llm import decontaminate, language, licenses, passages, personal_data, secrets, simhash, tokens, toxicity, vector_search, word_runs
+from aisle.llm import (decontaminate, hard_negatives, language, licenses, passages, personal_data, secrets, simhash, tokens, toxicity,
+                       vector_search, word_runs)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -141,3 +142,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     found = language.identify(docs, language.train(docs.where(~held_out))).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth vector."""
+    return hard_negatives.hard_negatives(vectors, F.col("id") % 50 == 0, positives=5, negatives=3, low_pct=50, high_pct=95)
