@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,23 +37,26 @@ def _hours(x) -> dt.timedelta:
     return x if isinstance(x, dt.timedelta) else dt.timedelta(hours=float(x))
 
 
-# Columns that order copies landed at the same time, so that the chosen copy
-# does not depend on how rows are split into partitions or batches.
-TIE_BREAK = ["source_file", "event_ts", "total_amount", "status", "payment_method", "customer_id", "loyalty_card",
-             "store_id"]
+# Columns, in table order, that order copies landed at the same time, so that the
+# chosen copy does not depend on how rows are split into partitions or batches.
+TIE_BREAK = [c for c in FEED_COLUMNS if c not in ("transaction_id", "load_timestamp")]
 
 
-def latest_copies(feed: DataFrame, tie_break=TIE_BREAK) -> DataFrame:
+def latest_copies(feed: DataFrame) -> DataFrame:
     """One row per ``transaction_id``: its copy with the greatest ``load_timestamp``."""
     w = Window.partitionBy("transaction_id").orderBy(F.col("load_timestamp").desc(),
-                                                     *[F.col(c).desc_nulls_last() for c in tie_break])
+                                                     *[F.col(c).desc_nulls_last() for c in TIE_BREAK])
     return feed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def first_copies(feed: DataFrame) -> DataFrame:
-    """One row per ``transaction_id``: its first landed copy (smallest ``load_timestamp``)."""
+def first_copies(feed: DataFrame, preferred: str | None = None) -> DataFrame:
+    """One row per ``transaction_id``: its first landed copy (smallest ``load_timestamp``).
+
+    Of equal copies, one with the flag ``preferred`` is taken.
+    """
     w = Window.partitionBy("transaction_id").orderBy("load_timestamp",
-                                                     *[F.col(c).asc_nulls_first() for c in TIE_BREAK])
+                                                     *[F.col(c).asc_nulls_first() for c in TIE_BREAK],
+                                                     *([F.desc(preferred)] if preferred else []))
     return feed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -73,7 +77,7 @@ def current_day_sales(feed: DataFrame, stores: DataFrame, as_of=DEFAULT_AS_OF, g
     """
     seen = feed.filter(F.col("load_timestamp") < F.lit(_ts(as_of) - _hours(grace)))
     today = F.lit(_ts(as_of).astimezone(UTC).date())
-    per_store = (valid_sales(latest_copies(seen, FEED_COLUMNS), excluded_stores).filter(utc_date("event_ts") == today)
+    per_store = (valid_sales(latest_copies(seen), excluded_stores).filter(utc_date("event_ts") == today)
                  .groupBy("store_id").agg(F.count(F.lit(1)).alias("sales"), F.sum("total_amount").alias("gmv")))
     listed = stores.select("store_id").distinct().filter(~F.col("store_id").isin(list(excluded_stores)))
     return listed.join(per_store, "store_id", "full").select(
@@ -91,6 +95,20 @@ def data_freshness(feed: DataFrame, as_of=DEFAULT_AS_OF, grace=GRACE) -> DataFra
         F.lit(_ts(as_of)).cast("timestamp").alias("as_of"), "data_current_until", "settled_rows")
 
 
+def hourly_sales(first_copies: DataFrame) -> DataFrame:
+    """Sales, amount and latest counted arrival per store and UTC event hour."""
+    return first_copies.groupBy("store_id", utc_hour("event_ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).cast("long").alias("sales"),
+        F.sum("total_amount").cast("decimal(28,2)").alias("amount"),
+        F.max("load_timestamp").alias("last_load"))
+
+
+def arrivals(first_copies: DataFrame) -> DataFrame:
+    """Sales per store and event hour by the hour in which they landed, with the first landing."""
+    return first_copies.groupBy("store_id", utc_hour("event_ts").alias("hour_start"), utc_hour("load_timestamp").alias("load_hour")).agg(
+        F.count(F.lit(1)).cast("long").alias("sales"), F.min("load_timestamp").alias("first_load"))
+
+
 def placed_sales(feed: DataFrame) -> DataFrame:
     """Each sale once, in the UTC hour of its first landed copy's event time."""
     return first_copies(feed).select("transaction_id", "store_id", utc_hour("event_ts").alias("hour_start"),
@@ -103,10 +121,10 @@ def _span(feed: DataFrame):
                  F.max(F.unix_micros(utc_hour("event_ts"))).alias("hi")).first()
     if r.lo is None:
         return None, None
-    return _from_micros(r.lo), _from_micros(r.hi)
+    return from_micros(r.lo), from_micros(r.hi)
 
 
-def _from_micros(us: int) -> dt.datetime:
+def from_micros(us: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=us)
 
 
@@ -176,28 +194,30 @@ def silent_stores(feed: DataFrame, stores: DataFrame, as_of=DEFAULT_MONITOR_END,
 
 def store_feed_monitor(feed: DataFrame, stores: DataFrame, end=DEFAULT_MONITOR_END, hours: int = 4,
                        day_starts: int = 6) -> DataFrame:
-    """Hourly monitor replayed over the feed, with the false alarms it would have raised.
+    """Hourly monitor replayed over the feed, with the false alarms it would have raised."""
+    return silence_alerts(arrivals(first_copies(feed)), stores, _span(feed)[0], end, hours, day_starts)
+
 
-    At each whole hour ``t`` only copies landed before ``t`` are visible. A store
+def silence_alerts(landed: DataFrame, stores: DataFrame, first_hour, end=DEFAULT_MONITOR_END, hours: int = 4,
+                   day_starts: int = 6) -> DataFrame:
+    """Alerts of an hourly monitor over ``arrivals``, from ``hours`` after ``first_hour`` to ``end``.
+
+    At each whole hour ``t`` only sales landed before ``t`` are visible. A store
     alerts when the ``hours`` hours before ``t`` all start at ``day_starts`` or
-    later and none holds a visible sale. A sale placed in hour ``e`` whose first
-    copy landed at ``L`` is visible in the windows of ``t`` in
-    ``[e + 1h, e + hours]`` with ``t > L``: at most ``hours`` rows per sale, so
-    the work grows with sales, not with stores times hours times sales.
+    later and none holds a visible sale. Sales of hour ``e`` matter to the ``hours``
+    evaluations after it: at most ``hours`` rows per store, event hour and landing hour, so
+    the work grows with the hours on record, not with stores times hours times sales.
     """
-    lo, _ = _span(feed)
-    if lo is None:
+    end = _ts(end)
+    first_eval = end if first_hour is None else _aware(first_hour) + dt.timedelta(hours=hours)
+    if first_hour is None or first_eval > end:  # no hour to evaluate
         return stores.select("store_id", F.lit(None).cast("timestamp").alias("evaluated_at"),
                              F.lit(0).cast("long").alias("late_sales"), F.lit(False).alias("false_alarm")).limit(0)
-    first_eval = _aware(lo) + dt.timedelta(hours=hours)
-    end = _ts(end)
-    sales = placed_sales(feed)
     offsets = F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("_k")
-    per = sales.select("store_id", "hour_start", "load_timestamp", offsets)
+    per = landed.select("store_id", "hour_start", "first_load", "sales", offsets)
     per = per.withColumn("evaluated_at", F.col("hour_start") + F.make_dt_interval(hours=F.col("_k")))
     counts = per.groupBy("store_id", "evaluated_at").agg(
-        F.count_if(F.col("load_timestamp") < F.col("evaluated_at")).alias("visible"),
-        F.count(F.lit(1)).alias("late_sales"))
+        F.count_if(F.col("first_load") < F.col("evaluated_at")).alias("visible"), F.sum("sales").alias("late_sales"))
     evals = stores.select("store_id", F.explode(F.sequence(F.lit(first_eval), F.lit(end), F.expr("INTERVAL 1 HOUR")))
                           .alias("evaluated_at"))
     first_hour = hour_of_day(F.col("evaluated_at") - F.make_dt_interval(hours=F.lit(hours)))
@@ -210,6 +230,44 @@ def store_feed_monitor(feed: DataFrame, stores: DataFrame, end=DEFAULT_MONITOR_E
     return out.select("store_id", "evaluated_at", "late_sales", (F.col("late_sales") > 0).alias("false_alarm"))
 
 
+OUTAGE = "store_id string, opened_us long, closed_us long, alerts long, late_data boolean"
+
+
+def store_outages(landed: DataFrame, alerts: DataFrame, hours: int = 4) -> DataFrame:
+    """Outages from the alerts of ``silence_alerts`` and the ``arrivals`` they came from.
+
+    A store's first alert opens an outage. It closes with the first landing, from then on,
+    of a sale no more than ``hours`` older than the opening, and takes in the alerts up to
+    that time; the next alert opens the next outage. ``late_data`` tells that such a sale
+    was made before the opening, so only its data was late. An outage without a later
+    landing stays open: ``closed_at`` and ``late_data`` are null.
+
+    The outages of a store follow from each other, so a task takes a store's alerts and
+    arrivals, a few rows for each hour on record.
+    """
+    def follow(key, alerts, landed):
+        found, at = [], alerts["at"].sort_values().to_numpy()
+        made, first = landed["made"].to_numpy(), landed["first"].to_numpy()
+        while len(at):
+            since = at[0] - hours * MICROS_PER_HOUR
+            later = (first >= at[0]) & (made >= since)
+            if not later.any():
+                found.append((key[0], int(at[0]), None, len(at), None))
+                break
+            closed = first[later].min()
+            taken = int((at <= closed).sum())
+            found.append((key[0], int(at[0]), int(closed), taken, bool((made[later & (first == closed)] < at[0]).any())))
+            at = at[taken:]
+        return pd.DataFrame(found, columns=["store_id", "opened_us", "closed_us", "alerts", "late_data"]).astype(
+            {"closed_us": "Int64", "late_data": "object"})
+
+    rows = alerts.select("store_id", F.unix_micros("evaluated_at").alias("at")).groupBy("store_id").cogroup(
+        landed.select("store_id", F.unix_micros("hour_start").alias("made"), F.unix_micros("first_load").alias("first")).groupBy("store_id"))
+    return rows.applyInPandas(follow, OUTAGE).select(
+        "store_id", F.timestamp_micros("opened_us").alias("opened_at"), F.timestamp_micros("closed_us").alias("closed_at"),
+        "alerts", "late_data")
+
+
 def approx_monthly_active_loyal(tx: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct loyalty customers per store and month, with the exact sale count.
 

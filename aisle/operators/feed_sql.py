@@ -16,12 +16,12 @@ SELECT store_id, date_trunc('hour', timezone('UTC', event_ts)) AS hour_start, CA
        CAST(SUM(total_amount) AS DECIMAL(28,2)) AS amount, MAX(load_timestamp) AS last_load
 FROM f GROUP BY ALL
 """.replace("{tie}", ", ".join(f"{c} NULLS FIRST" for c in (
-    "source_file", "event_ts", "total_amount", "status", "payment_method", "customer_id", "loyalty_card", "store_id")))
+    "store_id", "customer_id", "event_ts", "total_amount", "payment_method", "loyalty_card", "status", "source_file")))
 
 SETTLED_SALES_SQL = """
 WITH s AS (SELECT * FROM pos_feed WHERE load_timestamp < TIMESTAMPTZ '2025-07-28 09:00:00+00'),
 r AS (SELECT *, row_number() OVER (PARTITION BY transaction_id
-        ORDER BY load_timestamp DESC, source_file DESC NULLS LAST, event_ts DESC NULLS LAST, total_amount DESC NULLS LAST, status DESC NULLS LAST, payment_method DESC NULLS LAST, customer_id DESC NULLS LAST, loyalty_card DESC NULLS LAST, store_id DESC NULLS LAST) AS rn FROM s)
+        ORDER BY load_timestamp DESC, store_id DESC NULLS LAST, customer_id DESC NULLS LAST, event_ts DESC NULLS LAST, total_amount DESC NULLS LAST, payment_method DESC NULLS LAST, loyalty_card DESC NULLS LAST, status DESC NULLS LAST, source_file DESC NULLS LAST) AS rn FROM s)
 SELECT transaction_id, store_id, customer_id, event_ts, total_amount, payment_method, loyalty_card, status,
        load_timestamp, source_file, CAST(timezone('UTC', event_ts) AS DATE) AS event_date
 FROM r WHERE rn = 1
@@ -36,7 +36,7 @@ FROM pos_feed WHERE load_timestamp < TIMESTAMPTZ '2025-07-28 09:00:00+00'
 _FIRST = """
 firsts AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
-                   ORDER BY load_timestamp, source_file NULLS FIRST, event_ts NULLS FIRST, total_amount NULLS FIRST, status NULLS FIRST, payment_method NULLS FIRST, customer_id NULLS FIRST, loyalty_card NULLS FIRST, store_id NULLS FIRST) AS rn FROM pos_feed) WHERE rn = 1),
+                   ORDER BY load_timestamp, store_id NULLS FIRST, customer_id NULLS FIRST, event_ts NULLS FIRST, total_amount NULLS FIRST, payment_method NULLS FIRST, loyalty_card NULLS FIRST, status NULLS FIRST, source_file NULLS FIRST) AS rn FROM pos_feed) WHERE rn = 1),
 placed AS (SELECT transaction_id, store_id, date_trunc('hour', timezone('UTC', event_ts)) AS h, load_timestamp
            FROM firsts)
 """

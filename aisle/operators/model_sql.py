@@ -77,13 +77,13 @@ WITH promo AS (
   GROUP BY t.transaction_id),
 j AS (
   SELECT l.transaction_id, l.item_id, l.line_number, l.quantity, l.unit_price, l.was_on_promo,
-         row_number() OVER (PARTITION BY l.transaction_id ORDER BY l.line_number NULLS FIRST, l.item_id NULLS FIRST,
-                            l.quantity NULLS FIRST, l.unit_price NULLS FIRST, l.was_on_promo NULLS FIRST) AS place,
+         row_number() OVER (PARTITION BY l.transaction_id, l.line_number ORDER BY l.item_id NULLS FIRST,
+                            l.quantity NULLS FIRST, l.unit_price NULLS FIRST, l.was_on_promo NULLS FIRST) - 1 AS repeat,
          t.transaction_date, t.customer_id, t.store_id, t.total_amount, t.payment_method, t.status
   FROM tx_lines l JOIN tx_headers t ON l.transaction_id = t.transaction_id)
-SELECT CASE WHEN regexp_full_match(j.transaction_id, 'TX_[0-9]{{12}}')
-              THEN CAST(substr(j.transaction_id, 4) AS BIGINT) * {1 << 22} + j.place
-              ELSE {_k('j.transaction_id', 'j.place')} + {1 << 62} END AS transaction_key,
+SELECT CASE WHEN regexp_full_match(j.transaction_id, 'TX_[0-9]{{12}}') AND j.line_number BETWEEN 0 AND 8191 AND j.repeat < 256
+              THEN CAST(substr(j.transaction_id, 4) AS BIGINT) * {1 << 22} + j.line_number * 256 + j.repeat
+              ELSE {_k('j.transaction_id', 'false', 'j.line_number', 'j.repeat')} + {1 << 62} END AS transaction_key,
        j.transaction_id, j.item_id, j.line_number, j.transaction_date,
        CAST(strftime(j.transaction_date, '%Y%m%d') AS INTEGER) AS date_key,
        CASE WHEN s.store_id IS NULL THEN -1 ELSE {_k('s.store_id')} END AS store_key,

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisle.operators import audit, feed, governance, merge, model, sales
+from aisle.operators import audit, feed, governance, model, sales
 from aisle.session import run_dir
-from aisle.sources.sinks import upsert_partitions, write_partitioned
+from aisle.sources.sinks import write_partitioned
+from aisle.sources.table_set import TableSet
 from aisle.sources.tables import read_table, read_tables
-from aisle.streaming.feed_streams import hourly_sales
+from aisle.streaming.fact_merge import upsert_lines
 
 
 def _t(spark, folder, *names):
@@ -58,7 +60,7 @@ def run_store_feed_monitor(spark: SparkSession, folder: str, out_dir: str | None
 def run_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly sales per store from the feed's first copies, computed in one batch."""
     (f,) = _t(spark, folder, "pos_feed")
-    return hourly_sales(feed.first_copies(f))
+    return feed.hourly_sales(feed.first_copies(f))
 
 
 def run_approx_monthly_active_loyal(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,27 +73,13 @@ def run_approx_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return feed.approx_feed_lateness(f)
 
 
-def run_upsert_fact(spark: SparkSession, folder: str, cut="2025-07-15T00:00:00+00:00", buckets: int = 16,
+def run_upsert_fact(spark: SparkSession, folder: str, cut="2025-07-15T00:00:00+00:00",
                     out_dir: str | None = None) -> DataFrame:
-    """Build the current line table from lines landed before ``cut``, then merge the rest into it.
-
-    The table is partitioned by a hash bucket of ``transaction_id``; the merge
-    rewrites only the buckets the update batch touches, from a complete staged copy.
-    """
+    """Build the current line table from lines landed before ``cut``, then merge the rest into it."""
     (lines,) = _t(spark, folder, "pos_feed_lines")
-    out_dir = out_dir or run_dir(spark, "upsert")
-    cut_ts = feed._ts(cut)
-    bucket = merge.key_bucket(buckets)
-    target = merge.current_lines(lines.filter(F.col("load_timestamp") < F.lit(cut_ts))).withColumn(merge.BUCKET, bucket)
-    write_partitioned(target, f"{out_dir}/lines", merge.BUCKET)
-    updates = lines.filter(F.col("load_timestamp") >= F.lit(cut_ts)).select(*merge.LINE_COLUMNS)
-    updates = updates.withColumn(merge.BUCKET, bucket)
-
-    def merged(existing, upd):
-        return merge.merge_lines(existing, upd).withColumn(merge.BUCKET, bucket)
-
-    out = upsert_partitions(updates, f"{out_dir}/lines", f"{out_dir}/staging", merged, merge.BUCKET)
-    return out.drop(merge.BUCKET)
+    path, cut = f"{out_dir or run_dir(spark, 'upsert')}/lines", F.lit(feed._ts(cut))
+    upsert_lines(spark, path, lines.filter(F.col("load_timestamp") < cut))
+    return upsert_lines(spark, path, lines.filter(F.col("load_timestamp") >= cut))
 
 
 def run_pseudonymize_customers(spark: SparkSession, folder: str, salt: str = "",
@@ -146,9 +134,9 @@ def run_publish_reports(spark: SparkSession, folder: str, as_of=feed.DEFAULT_AS_
     """Refresh the dashboard's report tables and the data-current-until time.
 
     When ``gate`` is set the audit gate runs first and a failing check stops the
-    refresh before anything is written. Each report is computed in full into a
-    staging folder of this refresh, then copied over the published folder, so a
-    report is replaced whole and never mixes two refreshes. Returns one row per
+    refresh before anything is written. The reports are a ``TableSet`` in ``out_dir``, read with
+    ``TableSet(spark, out_dir).read(name)``: they change together once all are written,
+    and a refresh that stops before leaves the last ones in place. Returns one row per
     written report with its row count and the freshness time.
     """
     t = read_tables(spark, folder, ("stores", "products", "vendor_master", "store_promotions", "tx_headers",
@@ -156,26 +144,14 @@ def run_publish_reports(spark: SparkSession, folder: str, as_of=feed.DEFAULT_AS_
     if gate:
         audit.publish_gate(audit.audit_report(t["tx_headers"], t["tx_lines"], t["stores"], t["products"],
                                               t["vendor_master"], t["store_promotions"]))
-    out_dir = out_dir or run_dir(spark, "published")
-    staging = run_dir(spark, "refresh")
-    fresh = feed.data_freshness(t["pos_feed"], as_of)
-    fresh.write.mode("overwrite").parquet(f"{staging}/data_freshness")
-    spark.read.parquet(f"{staging}/data_freshness").write.mode("overwrite").parquet(f"{out_dir}/data_freshness")
-    def publish(item):
-        name, df = item
-        df.write.mode("overwrite").parquet(f"{staging}/{name}")
-        spark.read.parquet(f"{staging}/{name}").write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        return (spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                .select(F.lit(name).alias("report_name"), "rows"))
-
+    published = TableSet(spark, out_dir or run_dir(spark, "published"))
     reports = sales_reports(t)
+    tables = reports | {"data_freshness": feed.data_freshness(t["pos_feed"], as_of)}
     # The reports are independent jobs: submitted together, they share the cluster.
-    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-        counts = list(pool.map(publish, reports.items()))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    until = (spark.read.parquet(f"{out_dir}/data_freshness")
-             .select(F.unix_micros("data_current_until").alias("us")).first().us)
-    until_col = F.timestamp_micros(F.lit(until)) if until is not None else F.lit(None).cast("timestamp")
-    return out.select("report_name", "rows", until_col.alias("data_current_until"))
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: published.write(*item), tables.items()))
+    published.commit()
+    until = published.read("data_freshness", draft=True).select(F.max("data_current_until")).scalar()
+    counts = [published.read(name, draft=True).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+              .select(F.lit(name).alias("report_name"), "rows") for name in reports]
+    return reduce(DataFrame.unionByName, counts).select("report_name", "rows", until.alias("data_current_until"))

@@ -1,4 +1,4 @@
-"""Sinks: a partitioned table that can be rewritten or merged into by partition."""
+"""Sink: a partitioned table that can be rewritten by partition."""
 
 from __future__ import annotations
 
@@ -67,22 +67,3 @@ def _empty_partitions(spark: SparkSession, df: DataFrame, path: str, partition_c
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.dropTempView(nothing)
-
-
-def upsert_partitions(updates: DataFrame, path: str, staging: str, merge, partition_col: str) -> DataFrame:
-    """Merge ``updates`` into the partitioned table at ``path``, rewriting only touched partitions.
-
-    ``merge(existing, updates)`` returns the new content of the touched
-    partitions. It is computed in full into ``staging`` first; only then are the
-    touched partitions of ``path`` replaced, so a failure leaves the target as it was.
-    Both tables have the columns of ``updates``; the one at ``path`` may be empty.
-    """
-    spark = updates.sparkSession
-    table = spark.read.schema(updates.schema)  # an empty table has no files to take a schema from
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        return table.parquet(path)
-    existing = table.parquet(path).filter(F.col(partition_col).isin(touched))
-    merge(existing, updates).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    write_partitioned(table.parquet(staging), path, partition_col, replace_values=touched)
-    return table.parquet(path)

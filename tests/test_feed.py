@@ -1,6 +1,7 @@
 """Landing-feed, merge and governance operators against their SQL statements, plus laws and bounds."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -10,6 +11,7 @@ from aisle.operators import feed, feed_sql, merge
 from aisle.operators.sales import cohort_retention
 from aisle.operators.governance import pseudonymize_customers
 from aisle.plans import feed_jobs as j
+from aisle.sources.table_set import TableSet
 from aisle.sources.tables import SCHEMAS, read_table
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -115,3 +117,73 @@ def test_silent_store_runs(spark):
     got = [(r.store_id, r.alert_hour.hour, r.silent_since.hour)
            for r in feed.silent_stores(f, stores, as_of=day + dt.timedelta(days=1)).collect()]
     assert got == [("S1", 13, 10)]
+
+
+def test_monitor_without_an_hour_to_evaluate(spark):
+    t = dt.datetime(2025, 7, 28, 22, tzinfo=dt.timezone.utc)
+    stores = spark.createDataFrame([("S1", "A", "C", "X", "EXPRESS", 100, dt.date(2020, 1, 1), "R")], SCHEMAS["stores"])
+    f = spark.createDataFrame([("TX_1", "S1", None, t, Decimal("1.00"), "X", False, "COMPLETED", t, "f")], SCHEMAS["pos_feed"])
+    assert feed.store_feed_monitor(f, stores).count() == 0
+    assert feed.store_feed_monitor(f.limit(0), stores).count() == 0
+
+
+def plain_outages(rows, stores, end):
+    """The outage log by definition, from (sale, store, made, landed) rows."""
+    first, out = {}, []
+    for sale, store, made, landed in rows:
+        if sale not in first or landed < first[sale][2]:
+            first[sale] = (store, made, landed)
+    hour = dt.timedelta(hours=1)
+    start = min(made for _, _, made, _ in rows).replace(minute=0, second=0, microsecond=0) + 4 * hour
+    for store in stores:
+        own, at, opened = [s for s in first.values() if s[0] == store], start, None
+        while at <= end:
+            quiet = (at - 4 * hour).hour >= 6 and (at - hour).hour >= 9 and not any(
+                at - 4 * hour <= made < at and landed < at for _, made, landed in own)
+            if opened and opened[1] and at > opened[1]:
+                opened = None
+            if quiet and opened:
+                out[-1][3] += 1
+            elif quiet:
+                later = [(landed, made) for _, made, landed in own if landed >= at and made >= at - 4 * hour]
+                closed = min(later)[0] if later else None
+                opened = (at, closed)
+                out.append([store, at, closed, 1, any(made < at for landed, made in later if landed == closed) if later else None])
+            at += hour
+    return sorted(map(tuple, out))
+
+
+def test_outages_by_definition(spark):
+    # Made-up feed of three days: stores sell on some hours only, and some sales land late or twice.
+    rng, day = random.Random(8), dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for store in ("S1", "S2", "S3"):
+        for h in range(72):
+            if rng.random() < 0.25:
+                made = day + dt.timedelta(hours=h, minutes=rng.randrange(60))
+                landed = made + dt.timedelta(minutes=rng.choice((1, 5, 30, 200, 700)))
+                rows += [(f"TX_{store}_{h}", store, made, landed + dt.timedelta(minutes=k)) for k in (0, 30)[:rng.randrange(1, 3)]]
+    f = spark.createDataFrame([(sale, s, None, made, Decimal("1.00"), "X", False, "COMPLETED", landed, "f") for sale, s, made, landed in rows],
+                              SCHEMAS["pos_feed"])
+    names, end = ["S1", "S2", "S3", "S4"], day + dt.timedelta(hours=70)  # S4 never reports
+    stores = spark.createDataFrame([(s, s, "C", "X", "EXPRESS", 100, dt.date(2020, 1, 1), "R") for s in names], SCHEMAS["stores"])
+    got = feed.store_outages(feed.arrivals(feed.first_copies(f)), feed.store_feed_monitor(f, stores, end))
+    utc = lambda t: t and t.replace(tzinfo=dt.timezone.utc)
+    assert sorted((r.store_id, utc(r.opened_at), utc(r.closed_at), r.alerts, r.late_data) for r in got.collect()) == plain_outages(rows, names, end)
+
+
+def test_reports_change_together_or_not_at_all(spark, tmp_path, monkeypatch):
+    out, folder = str(tmp_path), data_dir("sf0.001")
+    read = lambda: {name: sorted(map(str, TableSet(spark, out).read(name).collect())) for name in (*j.REPORTS, "data_freshness")}
+    j.run_publish_reports(spark, folder, out_dir=out)
+    before = read()
+    make = j.sales_reports
+    empty = lambda t: {name: df.limit(0) for name, df in make(t).items()}
+    # A refresh with other reports stops at one that fails.
+    monkeypatch.setattr(j, "sales_reports", lambda t: empty(t) | {"promo_uplift": make(t)["promo_uplift"].withColumn("x", F.raise_error(F.lit("stop")))})
+    with pytest.raises(Exception, match="stop"):
+        j.run_publish_reports(spark, folder, out_dir=out)
+    assert read() == before and all(before.values())
+    monkeypatch.setattr(j, "sales_reports", empty)
+    assert {r.rows for r in j.run_publish_reports(spark, folder, out_dir=out).collect()} == {0}
+    assert not any(rows for name, rows in read().items() if name != "data_freshness")

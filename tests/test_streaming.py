@@ -8,6 +8,8 @@ from decimal import Decimal
 
 from aisle.plans import feed_jobs, star
 from aisle.sources.tables import SCHEMAS
+from aisle.sources.table_set import TableSet
+from aisle.streaming import fact_merge, first_copies
 from aisle.streaming import feed_streams as fs
 from tests.conftest import data_dir
 
@@ -29,7 +31,7 @@ def _line(tid, item, qty, load):
 def _run(spark, work):
     for q in fs.fact_merge_streams(spark, f"{work}/landing/h", f"{work}/landing/l", work):
         q.awaitTermination()
-    return fs.refresh_fact(spark, work)
+    return fact_merge.refresh_fact(spark, work)
 
 
 def test_correction_moves_sale_and_replay_changes_nothing(spark):
@@ -55,8 +57,12 @@ def test_correction_moves_sale_and_replay_changes_nothing(spark):
         shutil.copytree(f"{work}/landing/{side}/b1", f"{work}/landing/{side}/b1-again")
     third = sorted((r.transaction_id, r.transaction_date, r.quantity) for r in _run(spark, work).collect())
     assert third == second
-    days = sorted(p for p in os.listdir(f"{work}/fact") if p.startswith("transaction_date="))
-    assert days == ["transaction_date=2025-07-01", "transaction_date=2025-07-02"]
+    assert TableSet(spark, f"{work}/fact").parts("fact") == ["2025-07-01", "2025-07-02"]
+
+
+def _merge_firsts(spark, work):
+    fs.stage_batches(spark, f"{work}/landing", f"{work}/staging/pos_feed", f"{work}/ck", "pos_feed").awaitTermination()
+    first_copies.refresh_first_copies(spark, work)
 
 
 def test_first_copy_survives_restart_and_late_earlier_copy(spark):
@@ -64,17 +70,31 @@ def test_first_copy_survives_restart_and_late_earlier_copy(spark):
     t = dt.datetime(2025, 7, 3, 10, tzinfo=UTC)
     # Made-up copies of TX_9: a re-send lands first in the folder, the original in a later file.
     _land(spark, f"{work}/landing", "a", [_head("TX_9", t, t + dt.timedelta(minutes=40))], "pos_feed")
-    fs.dedup_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ck").awaitTermination()
+    _merge_firsts(spark, work)
     _land(spark, f"{work}/landing", "b", [_head("TX_9", t, t + dt.timedelta(minutes=10))], "pos_feed")
-    fs.dedup_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ck").awaitTermination()
-    rows = fs.first_copies_table(spark, f"{work}/out").collect()
+    _merge_firsts(spark, work)
+    rows = first_copies.first_copies_table(spark, work).collect()
     assert len(rows) == 1 and rows[0].load_timestamp.replace(tzinfo=None) == (t + dt.timedelta(minutes=10)).replace(
         tzinfo=None)
+    # Sent again later, it rewrites nothing.
+    before = _parquet_files(f"{work}/first_copies/sales")
+    _land(spark, f"{work}/landing", "c", [_head("TX_9", t, t + dt.timedelta(minutes=70))], "pos_feed")
+    _merge_firsts(spark, work)
+    assert _parquet_files(f"{work}/first_copies/sales") == before
+    assert first_copies.first_copies_table(spark, work).collect() == rows
+
 
+def test_equal_load_times_in_different_batches(spark, tmp_path):
+    work, t = str(tmp_path), dt.datetime(2025, 7, 3, 10, tzinfo=UTC)
+    for name, total in (("a", "2.00"), ("b", "1.00"), ("c", "3.00")):
+        _land(spark, f"{work}/landing", name, [_head("TX_9", t, t, total=total)], "pos_feed")
+        _merge_firsts(spark, work)
+    assert [r.total_amount for r in first_copies.first_copies_table(spark, work).collect()] == [Decimal("1.00")]
 
-def _hours(spark, out):
+
+def _hours(spark, work):
     return sorted((r.store_id, r.hour_start.replace(tzinfo=None), r.sales, r.amount)
-                  for r in fs.hourly_table(spark, out).collect())
+                  for r in first_copies.summary_table(spark, work, "hourly").collect())
 
 
 def test_hourly_stream_moves_sale_when_earlier_copy_lands_late(spark):
@@ -83,8 +103,8 @@ def test_hourly_stream_moves_sale_when_earlier_copy_lands_late(spark):
     after_midnight = dt.datetime(2025, 7, 2, 0, 30, tzinfo=UTC)
 
     def run():
-        fs.hourly_sales_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ck").awaitTermination()
-        return _hours(spark, f"{work}/out")
+        _merge_firsts(spark, work)
+        return _hours(spark, work)
 
     # Made-up feed: TX_A's re-send (event 1 July) lands first; TX_B stays on 1 July throughout.
     _land(spark, f"{work}/landing", "a", [_head("TX_A", late_night, dt.datetime(2025, 7, 2, 2, tzinfo=UTC)),
@@ -105,36 +125,6 @@ def test_hourly_stream_moves_sale_when_earlier_copy_lands_late(spark):
     assert run() == [("S1", h1, 1, Decimal("5.00")), ("S1", h2, 2, Decimal("61.00"))]
 
 
-def test_first_copies_with_rocksdb_state_across_restart(spark):
-    from aisle.session import ROCKSDB_STATE_STORE
-    keys = ["spark.sql.streaming.stateStore.providerClass",
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"]
-    saved = {k: spark.conf.get(k, None) for k in keys}
-    spark.conf.set(keys[0], ROCKSDB_STATE_STORE)
-    spark.conf.set(keys[1], "true")
-    try:
-        work = tempfile.mkdtemp(prefix="aisle-rocks-")
-        t = dt.datetime(2025, 7, 4, 9, tzinfo=UTC)
-        # Made-up feed: two copies of TX_R in separate files, the earlier-loaded one last.
-        _land(spark, f"{work}/landing", "a", [_head("TX_R", t, t + dt.timedelta(minutes=50)),
-                                              _head("TX_S", t, t + dt.timedelta(minutes=5))], "pos_feed")
-        fs.dedup_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ck").awaitTermination()
-        _land(spark, f"{work}/landing", "b", [_head("TX_R", t, t + dt.timedelta(minutes=20))], "pos_feed")
-        fs.dedup_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ck").awaitTermination()
-        rows = sorted((r.transaction_id, r.load_timestamp.replace(tzinfo=None))
-                      for r in fs.first_copies_table(spark, f"{work}/out").collect())
-        base = t.replace(tzinfo=None)
-        assert rows == [("TX_R", base + dt.timedelta(minutes=20)), ("TX_S", base + dt.timedelta(minutes=5))]
-        with open(f"{work}/ck/offsets/0") as f:
-            assert "RocksDBStateStoreProvider" in f.read()
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def _rows(spark, name, rows):
     """Feed rows made up for a test; columns not given are null."""
     schema = SCHEMAS[name]
@@ -143,17 +133,17 @@ def _rows(spark, name, rows):
 
 def test_refresh_fact_with_lines_before_headers_and_nothing_new(spark, tmp_path):
     work, at = str(tmp_path), dt.datetime(2025, 7, 1, 10)
-    assert fs.refresh_fact(spark, work).count() == 0
+    assert fact_merge.refresh_fact(spark, work).count() == 0
     line = {"transaction_id": "TX_1", "line_number": 1, "item_id": "ITEM_1", "quantity": 2,
             "unit_price": Decimal("1.50"), "load_timestamp": at, "source_file": "f"}
     _rows(spark, "pos_feed_lines", [line]).write.parquet(f"{work}/staging/pos_feed_lines/batch_id=0")
-    assert fs.refresh_fact(spark, work).count() == 0  # held until its header lands
-    assert fs.refresh_fact(spark, work).count() == 0
+    assert fact_merge.refresh_fact(spark, work).count() == 0  # held until its header lands
+    assert fact_merge.refresh_fact(spark, work).count() == 0
     head = {"transaction_id": "TX_1", "store_id": "TIENDA_001", "event_ts": at, "total_amount": Decimal("3.00"),
             "status": "COMPLETED", "load_timestamp": at, "source_file": "f"}
     _rows(spark, "pos_feed", [head]).write.parquet(f"{work}/staging/pos_feed/batch_id=0")
-    assert [(r.transaction_id, r.line_amount) for r in fs.refresh_fact(spark, work).collect()] == [("TX_1", Decimal("3.00"))]
-    assert fs.refresh_fact(spark, work).count() == 1
+    assert [(r.transaction_id, r.line_amount) for r in fact_merge.refresh_fact(spark, work).collect()] == [("TX_1", Decimal("3.00"))]
+    assert fact_merge.refresh_fact(spark, work).count() == 1
 
 
 def test_upsert_fact_gives_the_same_rows_for_any_cut(spark):
@@ -201,6 +191,75 @@ def test_star_takes_landed_sales_and_keeps_history_keys(spark, tmp_path):
     land("pos_feed", "b", [sale | {"transaction_id": t, "event_ts": later, "load_timestamp": later} for t in ("TX_000000000003", "TX_000000000004")])
     got = merged()
     assert len(got) == 5 and got["TX_000000000003", "A"].transaction_date == later.date()
-    assert not os.path.exists(f"{work}/star/fact_transactions/transaction_date=2025-07-01")
-    assert spark.read.parquet(f"{work}/star/dim_customer").where("customer_key = 7").count() == 1
-    assert spark.read.parquet(f"{work}/star/dim_date").agg({"full_date": "max"}).first()[0] == later.date()
+    tables = TableSet(spark, f"{work}/star")
+    assert tables.parts("fact") == ["2025-06-30", "2025-07-02"]
+    assert [r.first_tx_date for r in tables.read("dim_customer").where("customer_key = 7").collect()] == [later.date()]
+    assert tables.read("dim_date").agg({"full_date": "max"}).first()[0] == later.date()
+
+
+def _parquet_files(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def _dates_of(files, table):
+    return {part[-10:] for f in files if f"/{table}/" in f for part in f.split("/") if part.startswith("transaction_date=")}
+
+
+def _feed_of(spark, days, shift=0):
+    """Made-up sales, three a day; ``shift`` moves their event and load times by hours."""
+    heads, lines = [], []
+    for day in days:
+        for i in range(3):
+            at = dt.datetime(2025, 7, day, 10 + i, tzinfo=UTC) + dt.timedelta(hours=shift)
+            heads.append(_head(f"TX_{day:06}{i:06}", at, at + dt.timedelta(minutes=5)))
+            lines.append(_line(f"TX_{day:06}{i:06}", "A", 1, at + dt.timedelta(minutes=5)))
+    return heads, lines
+
+
+def _stage(spark, work, batch, heads, lines):
+    spark.createDataFrame(heads, SCHEMAS["pos_feed"]).write.parquet(f"{work}/staging/pos_feed/batch_id={batch}")
+    spark.createDataFrame(lines, SCHEMAS["pos_feed_lines"]).write.parquet(f"{work}/staging/pos_feed_lines/batch_id={batch}")
+
+
+def test_merge_reads_and_rewrites_only_the_dates_of_its_batch(spark, tmp_path):
+    work = str(tmp_path)
+    _stage(spark, work, 0, *_feed_of(spark, range(1, 9)))
+    assert fact_merge.refresh_fact(spark, work).count() == 24
+    before = _parquet_files(f"{work}/fact")
+    # A sale of 3 July is corrected and moves to 5 July.
+    heads, lines = _feed_of(spark, [3], shift=48)
+    _stage(spark, work, 1, heads[:1], lines[:1])
+    merge = fact_merge.SalesMerge(spark, f"{work}/fact", fact_merge.current_fact)
+    assert merge.merge(f"{work}/staging") == [dt.date(2025, 7, 3), dt.date(2025, 7, 5)]
+    read = {f for table in ("fact", "heads") for f in getattr(merge, table)([dt.date(2025, 7, 3), dt.date(2025, 7, 5)], draft=False).inputFiles()}
+    assert _dates_of(read, "fact") == _dates_of(read, "heads") == {"2025-07-03", "2025-07-05"}
+    merge.finish()
+    new = _parquet_files(f"{work}/fact") - before
+    assert _dates_of(new, "fact") == _dates_of(new, "heads") == {"2025-07-03", "2025-07-05"}
+    days = {r.transaction_date.day: r["count"] for r in fact_merge.refresh_fact(spark, work).groupBy("transaction_date").count().collect()}
+    assert days == {1: 3, 2: 3, 3: 2, 4: 3, 5: 4, 6: 3, 7: 3, 8: 3}
+
+
+def test_batch_being_written_waits_and_a_stopped_merge_is_done_again(spark, tmp_path):
+    work = str(tmp_path)
+    _stage(spark, work, 0, *_feed_of(spark, [1]))
+    _stage(spark, work, 1, *_feed_of(spark, [2]))
+    os.rename(f"{work}/staging/pos_feed/batch_id=1/_SUCCESS", f"{work}/later")  # its write has not ended
+    assert {r.transaction_date.day for r in fact_merge.refresh_fact(spark, work).collect()} == {1}
+    os.rename(f"{work}/later", f"{work}/staging/pos_feed/batch_id=1/_SUCCESS")
+    stopped = fact_merge.SalesMerge(spark, f"{work}/fact", fact_merge.current_fact)
+    stopped.merge(f"{work}/staging")  # and never finished
+    reader = TableSet(spark, f"{work}/fact")
+    assert reader.parts("fact") == ["2025-07-01"]
+    assert sorted(r.transaction_date.day for r in fact_merge.refresh_fact(spark, work).collect()) == [1] * 3 + [2] * 3
+
+
+def test_upsert_rewrites_only_the_dates_of_its_sales(spark, tmp_path):
+    root = str(tmp_path)
+    _, lines = _feed_of(spark, range(1, 9))
+    fact_merge.upsert_lines(spark, root, spark.createDataFrame(lines, SCHEMAS["pos_feed_lines"]))
+    before = _parquet_files(root)
+    _, newer = _feed_of(spark, [3, 20], shift=1)
+    got = fact_merge.upsert_lines(spark, root, spark.createDataFrame(newer, SCHEMAS["pos_feed_lines"]))
+    assert got.count() == 27 and got.where("hour(load_timestamp) = 13").count() == 2
+    assert _dates_of(_parquet_files(root) - before, "lines") == {"2025-07-03", "2025-07-20"}
