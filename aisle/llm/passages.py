@@ -18,6 +18,7 @@ from aisle.llm.storage import discard, stored
 
 SHINGLE = 5
 GAPS = (12, 5, 0)  # shingles that two passages may lack between ones they share, widest first
+SHIFT = 12         # places by which edits may have moved a shingle against its neighbours
 _PLACE = np.uint64((1 << 26) - 1)  # low bits of a hash that give way to the shingle's place
 
 
@@ -43,10 +44,11 @@ def _window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _signed_windows(texts: pa.Array, width: int, hashes: int) -> tuple[np.ndarray, ...]:
-    """All windows of ``width`` shingles: text, start, sum of the shingles' hashes, and signatures and places of the minima.
+    """All windows of ``width`` shingles: text, and signatures and places of the minima.
 
-    Signatures and places have one row for each hash function. Starts and places count
-    from the start of the text.
+    Signatures and places have one row for each hash function. Places count from the
+    start of the text. Neighbouring windows with one place are a compact window: a node of
+    the Cartesian tree over the hashes.
     """
     grams, first = _shingles(texts)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -54,15 +56,14 @@ def _signed_windows(texts: pa.Array, width: int, hashes: int) -> tuple[np.ndarra
     starts = np.flatnonzero(text[:n] == text[len(text) - n:])
     if not len(starts):
         none = np.empty(0, np.int64)
-        return none, none, none.view(np.uint64), np.empty((hashes, 0), np.uint64), np.empty((hashes, 0), np.int64)
+        return none, np.empty((hashes, 0), np.uint64), np.empty((hashes, 0), np.int64)
     owner = text[starts]
     signatures, places = [], []
     for f in range(hashes):
         least = _window_minima(mixed(grams ^ np.uint64(0x9E3779B97F4A7C15 * (f + 1) % 2**64)), width)[starts]
         signatures.append(mixed((least & ~_PLACE) + np.uint64(f)))
         places.append((least & _PLACE).astype(np.int64) - first[owner])
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(grams))))
-    return owner, starts - first[owner], sums[starts + width] - sums[starts], np.array(signatures), np.array(places)
+    return owner, np.array(signatures), np.array(places)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -78,7 +79,7 @@ def _minima(docs: DataFrame, width: int, hashes: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi in text_chunks(batch.column("text")):
-                owner, _, _, signatures, _ = _signed_windows(batch.column("text")[lo:hi], width, hashes)
+                owner, signatures, _ = _signed_windows(batch.column("text")[lo:hi], width, hashes)
                 for keys in signatures:
                     at = _changes(owner, keys)
                     yield pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), batch.column("id")[lo:hi].take(pa.array(owner[at]))], ["key", "id"])
@@ -89,10 +90,11 @@ def _minima(docs: DataFrame, width: int, hashes: int) -> DataFrame:
 def _marked_windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
     """``key``, ``id`` and ``place`` of the windows that other documents may repeat.
 
-    One key stands for all shingles of a window, so documents with the same exact passage
-    share it. One more for each two hash functions stands for both smallest hashes of a
-    window, which near copies share too. Windows with a smallest hash that no other
-    document has are left out, as they can't share such a key.
+    The compact windows of the hash functions are joined where they overlap by ``width``
+    shingles: one key stands for the smallest hashes of all functions, which documents with
+    the same exact passage share, and one for those of each two functions, which near
+    copies share too. Windows with a smallest hash that no other document has are left
+    out, as they can't share such a key.
     """
     minima = _minima(docs, width, hashes).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     repeated = docs.sparkSession.sparkContext.broadcast(filter_of(minima, "key"))
@@ -102,17 +104,16 @@ def _marked_windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
         for batch in batches:
             for lo, hi in text_chunks(batch.column("text")):
                 ids = batch.column("id")[lo:hi]
-                owner, starts, sums, signatures, places = _signed_windows(batch.column("text")[lo:hi], width, hashes)
+                owner, signatures, places = _signed_windows(batch.column("text")[lo:hi], width, hashes)
                 shared = np.array([may_hold(repeated.value, s) for s in signatures])
-                at = np.flatnonzero(shared.all(0))
-                found = [(mixed(sums[at]), owner[at], starts[at])]
-                for f, g in combinations(range(hashes), 2):
-                    at = np.flatnonzero(shared[f] & shared[g])
-                    at = at[_changes(owner[at], places[f][at], places[g][at])]
-                    found.append((mixed(signatures[f][at] ^ (signatures[g][at] >> np.uint64(1))), owner[at], places[f][at]))
-                for keys, texts, spots in found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys.view(np.int64)), ids.take(pa.array(texts)), pa.array(spots.astype(np.int32))], schema.names)
+                for used in (range(hashes), *combinations(range(hashes), 2)):
+                    at = np.flatnonzero(shared[[*used]].all(0))
+                    at = at[_changes(owner[at], *(places[f][at] for f in used))] if len(at) else at
+                    keys = np.full(len(at), np.uint64(len(used)))
+                    for f in used:
+                        keys = mixed(keys ^ (signatures[f][at] >> np.uint64(1)))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids.take(pa.array(owner[at])),
+                                                      pa.array(places[used[0]][at].astype(np.int32))], schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -129,31 +130,53 @@ def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(one) + len(two) - both)
 
 
+class _Places:
+    """Where a text has the shingles of another one."""
+
+    def __init__(self, shingles: np.ndarray):
+        self.known, rank = np.unique(shingles, return_inverse=True)
+        self.n = len(shingles) + 1
+        self.at = np.sort(rank * self.n + np.arange(len(shingles)))
+
+    def beside(self, other: np.ndarray, shift: int) -> np.ndarray:
+        """Places of ``other`` whose shingle stands here about ``shift`` places further on."""
+        rank = np.minimum(np.searchsorted(self.known, other), len(self.known) - 1)
+        wanted = np.arange(len(other)) + shift
+        low, high = (rank * self.n + np.clip(wanted + k, 0, self.n - 1) for k in (-SHIFT, SHIFT))
+        found = self.at[np.minimum(np.searchsorted(self.at, low), len(self.at) - 1)]
+        return np.flatnonzero((self.known[rank] == other) & (found >= low) & (found <= high))
+
+
 def matching_passages(a: np.ndarray, b: np.ndarray, anchors: np.ndarray, width: int,
                       similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Verified passages around places where two texts have the same shingle.
 
-    Each is the widest pair of runs of shared shingles whose sets have a Jaccard
-    similarity of at least ``similarity``; ends are in shingles, inclusive.
+    Each is the widest pair of runs of shared shingles, in the same order in both texts,
+    whose sets have a Jaccard similarity of at least ``similarity``; ends are in shingles, inclusive.
     """
     if len(a) >= width and np.array_equal(a, b):
         return [(0, len(a) - 1, 0, len(a) - 1, 1.0)]
     anchors = anchors[(anchors < (len(a), len(b))).all(1)]
     anchors = anchors[a[anchors[:, 0]] == b[anchors[:, 1]]]
-    in_a, in_b = np.flatnonzero(np.isin(a, b)), np.flatnonzero(np.isin(b, a))
     found: list[tuple[int, int, int, int, float]] = []
-    for gap in GAPS if len(anchors) else ():
-        (from_a, to_a), (from_b, to_b) = _runs(in_a, gap), _runs(in_b, gap)
-        runs = np.stack((np.searchsorted(from_a, anchors[:, 0], "right"), np.searchsorted(from_b, anchors[:, 1], "right")), 1) - 1
-        done = np.zeros(len(anchors), bool)
-        for k, m in np.unique(runs, axis=0):
+    if not len(anchors):
+        return found
+    places_a, places_b = _Places(a), _Places(b)
+    while len(anchors):
+        i, j = anchors[0]
+        in_a, in_b = places_b.beside(a, j - i), places_a.beside(b, i - j)
+        done = (anchors == (i, j)).all(1)
+        for gap in GAPS:
+            (from_a, to_a), (from_b, to_b) = _runs(in_a, gap), _runs(in_b, gap)
+            k, m = np.searchsorted(from_a, i, "right") - 1, np.searchsorted(from_b, j, "right") - 1
             s, e, t, u = int(from_a[k]), int(to_a[k]), int(from_b[m]), int(to_b[m])
             if min(e - s, u - t) + 1 < width:
-                continue
+                break  # narrower gaps give shorter runs
             share = _jaccard(a[s:e + 1], b[t:u + 1])
             if share >= similarity:
                 found.append((s, e, t, u, share))
-                done |= (runs == (k, m)).all(1)
+                done |= ((anchors >= (s, t)) & (anchors <= (e, u))).all(1)
+                break
         anchors = anchors[~done]
     return found
 
