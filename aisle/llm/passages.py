@@ -18,6 +18,7 @@ from aisle.llm.storage import discard, stored
 
 SHINGLE = 5
 GAPS = (12, 5, 0)  # shingles that two passages may lack between ones they share, widest first
+AGREED = 3         # hash functions whose smallest hashes near copies must share
 SHIFT = 12         # places by which edits may have moved a shingle against its neighbours
 _PLACE = np.uint64((1 << 26) - 1)  # low bits of a hash that give way to the shingle's place
 
@@ -106,7 +107,7 @@ def _marked_windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
                 ids = batch.column("id")[lo:hi]
                 owner, signatures, places = _signed_windows(batch.column("text")[lo:hi], width, hashes)
                 shared = np.array([may_hold(repeated.value, s) for s in signatures])
-                for used in (range(hashes), *combinations(range(hashes), 2)):
+                for used in (range(hashes), *combinations(range(hashes), AGREED)):
                     at = np.flatnonzero(shared[[*used]].all(0))
                     at = at[_changes(owner[at], *(places[f][at] for f in used))] if len(at) else at
                     keys = np.full(len(at), np.uint64(len(used)))
@@ -165,17 +166,20 @@ def matching_passages(a: np.ndarray, b: np.ndarray, anchors: np.ndarray, width:
     while len(anchors):
         i, j = anchors[0]
         in_a, in_b = places_b.beside(a, j - i), places_a.beside(b, i - j)
+        beside = np.abs(anchors[:, 1] - anchors[:, 0] - (j - i)) <= SHIFT
         done = (anchors == (i, j)).all(1)
         for gap in GAPS:
             (from_a, to_a), (from_b, to_b) = _runs(in_a, gap), _runs(in_b, gap)
             k, m = np.searchsorted(from_a, i, "right") - 1, np.searchsorted(from_b, j, "right") - 1
             s, e, t, u = int(from_a[k]), int(to_a[k]), int(from_b[m]), int(to_b[m])
-            if min(e - s, u - t) + 1 < width:
-                break  # narrower gaps give shorter runs
+            inside = ((anchors >= (s, t)) & (anchors <= (e, u))).all(1)
+            if min(e - s, u - t) + 1 < width:  # narrower gaps give shorter runs, from here and from anchors beside
+                done |= inside & beside
+                break
             share = _jaccard(a[s:e + 1], b[t:u + 1])
             if share >= similarity:
                 found.append((s, e, t, u, share))
-                done |= ((anchors >= (s, t)) & (anchors <= (e, u))).all(1)
+                done |= inside
                 break
         anchors = anchors[~done]
     return found
