@@ -119,33 +119,29 @@ def _marked_windows(docs: DataFrame, width: int, hashes: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _runs(shared: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last places of the runs of shared places with at most ``gap`` others between."""
-    breaks = np.flatnonzero(np.diff(shared) > gap + 1)
-    return shared[np.concatenate(([0], breaks + 1))], shared[np.concatenate((breaks, [len(shared) - 1]))]
+def _run_around(places: np.ndarray, steps: np.ndarray, at: int, gap: int) -> tuple[int, int]:
+    """First and last of the places around ``places[at]`` with at most ``gap`` others between; ``steps`` are their distances."""
+    breaks = np.flatnonzero(steps > gap + 1)
+    k = int(breaks.searchsorted(at))
+    return int(places[breaks[k - 1] + 1 if k else 0]), int(places[breaks[k] if k < len(breaks) else -1])
 
 
-def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    one, two = np.unique(a), np.unique(b)
-    both = len(np.intersect1d(one, two, assume_unique=True))
-    return both / (len(one) + len(two) - both)
+def _jaccard(a: np.ndarray, b: np.ndarray, n: int) -> float:
+    """Similarity of two sets of numbers below ``n``."""
+    one, two = np.zeros(n, bool), np.zeros(n, bool)
+    one[a], two[b] = True, True
+    return np.count_nonzero(one & two) / np.count_nonzero(one | two)
 
 
-class _Places:
-    """Where a text has the shingles of another one."""
+def _beside(other: np.ndarray, size: int, sorted_places: np.ndarray, shift: int) -> np.ndarray:
+    """Places of ``other`` whose shingle stands about ``shift`` places further on in a text of ``size``.
 
-    def __init__(self, shingles: np.ndarray):
-        self.known, rank = np.unique(shingles, return_inverse=True)
-        self.n = len(shingles) + 1
-        self.at = np.sort(rank * self.n + np.arange(len(shingles)))
-
-    def beside(self, other: np.ndarray, shift: int) -> np.ndarray:
-        """Places of ``other`` whose shingle stands here about ``shift`` places further on."""
-        rank = np.minimum(np.searchsorted(self.known, other), len(self.known) - 1)
-        wanted = np.arange(len(other)) + shift
-        low, high = (rank * self.n + np.clip(wanted + k, 0, self.n - 1) for k in (-SHIFT, SHIFT))
-        found = self.at[np.minimum(np.searchsorted(self.at, low), len(self.at) - 1)]
-        return np.flatnonzero((self.known[rank] == other) & (found >= low) & (found <= high))
+    ``sorted_places`` holds that text's shingles times ``size + 1`` plus their places, in order.
+    """
+    wanted = np.arange(shift - SHIFT, shift - SHIFT + len(other))
+    base = other * (size + 1)
+    at = np.minimum(sorted_places.searchsorted(base + np.clip(wanted, 0, size)), size - 1)
+    return np.flatnonzero(np.abs(sorted_places[at] - base - wanted - SHIFT) <= SHIFT)
 
 
 def matching_passages(a: np.ndarray, b: np.ndarray, anchors: np.ndarray, width: int,
@@ -162,21 +158,25 @@ def matching_passages(a: np.ndarray, b: np.ndarray, anchors: np.ndarray, width:
     found: list[tuple[int, int, int, int, float]] = []
     if not len(anchors):
         return found
-    places_a, places_b = _Places(a), _Places(b)
+    known, number = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = number[:len(a)], number[len(a):]
+    sorted_a, sorted_b = (np.sort(x * (len(x) + 1) + np.arange(len(x))) for x in (a, b))
     while len(anchors):
         i, j = anchors[0]
-        in_a, in_b = places_b.beside(a, j - i), places_a.beside(b, i - j)
-        beside = np.abs(anchors[:, 1] - anchors[:, 0] - (j - i)) <= SHIFT
+        in_a, in_b = _beside(a, len(b), sorted_b, j - i), _beside(b, len(a), sorted_a, i - j)
+        at_a, at_b, steps_a, steps_b = in_a.searchsorted(i), in_b.searchsorted(j), np.diff(in_a), np.diff(in_b)
         done = (anchors == (i, j)).all(1)
+        last = None
         for gap in GAPS:
-            (from_a, to_a), (from_b, to_b) = _runs(in_a, gap), _runs(in_b, gap)
-            k, m = np.searchsorted(from_a, i, "right") - 1, np.searchsorted(from_b, j, "right") - 1
-            s, e, t, u = int(from_a[k]), int(to_a[k]), int(from_b[m]), int(to_b[m])
+            (s, e), (t, u) = _run_around(in_a, steps_a, at_a, gap), _run_around(in_b, steps_b, at_b, gap)
+            if last == (s, e, t, u):
+                continue
+            last = s, e, t, u
             inside = ((anchors >= (s, t)) & (anchors <= (e, u))).all(1)
             if min(e - s, u - t) + 1 < width:  # narrower gaps give shorter runs, from here and from anchors beside
-                done |= inside & beside
+                done |= inside & (np.abs(anchors[:, 1] - anchors[:, 0] - (j - i)) <= SHIFT)
                 break
-            share = _jaccard(a[s:e + 1], b[t:u + 1])
+            share = _jaccard(a[s:e + 1], b[t:u + 1], len(known))
             if share >= similarity:
                 found.append((s, e, t, u, share))
                 done |= inside
@@ -236,13 +236,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             for lo, hi in text_chunks(batch.column("text")):
                 part = batch.slice(lo, hi - lo)
-                (a, first_a), (b, first_b) = _shingles(part.column("text")), _shingles(part.column("other_text"))
+                others = part.column("other_text").dictionary_encode()  # many documents meet the same one
+                same = pc.equal(part.column("text"), part.column("other_text"))
+                (a, first_a), (b, first_b) = _shingles(pc.if_else(same, "", part.column("text"))), _shingles(others.dictionary)
                 rows, found = [], []
                 ends = np.cumsum(pc.list_value_length(part.column("anchors")).to_numpy())
                 places = np.stack([x.to_numpy() for x in part.column("anchors").flatten().flatten()], 1)
-                for i, anchors in enumerate(np.split(places, ends[:-1])):
-                    passages = matching_passages(a[first_a[i]:first_a[i + 1]], b[first_b[i]:first_b[i + 1]],
-                                                 anchors, width, similarity)
+                for i, (anchors, equal, k) in enumerate(zip(np.split(places, ends[:-1]), same.to_pylist(), others.indices.to_pylist())):
+                    other = b[first_b[k]:first_b[k + 1]]
+                    passages = matching_passages(other if equal else a[first_a[i]:first_a[i + 1]], other, anchors, width, similarity)
                     found += passages
                     rows += [i] * len(passages)
                 at = pa.array(rows, pa.int64())
