@@ -236,15 +236,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in batches:
             for lo, hi in text_chunks(batch.column("text")):
                 part = batch.slice(lo, hi - lo)
-                others = part.column("other_text").dictionary_encode()  # many documents meet the same one
-                same = pc.equal(part.column("text"), part.column("other_text"))
-                (a, first_a), (b, first_b) = _shingles(pc.if_else(same, "", part.column("text"))), _shingles(others.dictionary)
+                texts, others = (part.column(c).dictionary_encode() for c in ("text", "other_text"))  # copies come often
+                (a, first_a), (b, first_b) = _shingles(texts.dictionary), _shingles(others.dictionary)
                 rows, found = [], []
                 ends = np.cumsum(pc.list_value_length(part.column("anchors")).to_numpy())
                 places = np.stack([x.to_numpy() for x in part.column("anchors").flatten().flatten()], 1)
-                for i, (anchors, equal, k) in enumerate(zip(np.split(places, ends[:-1]), same.to_pylist(), others.indices.to_pylist())):
-                    other = b[first_b[k]:first_b[k + 1]]
-                    passages = matching_passages(other if equal else a[first_a[i]:first_a[i + 1]], other, anchors, width, similarity)
+                for i, (anchors, j, k) in enumerate(zip(np.split(places, ends[:-1]), texts.indices.to_pylist(), others.indices.to_pylist())):
+                    passages = matching_passages(a[first_a[j]:first_a[j + 1]], b[first_b[k]:first_b[k + 1]], anchors, width, similarity)
                     found += passages
                     rows += [i] * len(passages)
                 at = pa.array(rows, pa.int64())
