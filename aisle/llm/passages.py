@@ -61,7 +61,7 @@ def _signed_windows(texts: pa.Array, width: int, hashes: int) -> tuple[np.ndarra
     owner = text[starts]
     signatures, places = [], []
     for f in range(hashes):
-        least = _window_minima(mixed(grams ^ np.uint64(0x9E3779B97F4A7C15 * (f + 1) % 2**64)), width)[starts]
+        least = _window_minima(grams * np.uint64(0x9E3779B97F4A7C15 * (2 * f + 1) % 2**64), width)[starts]
         signatures.append(mixed((least & ~_PLACE) + np.uint64(f)))
         places.append((least & _PLACE).astype(np.int64) - first[owner])
     return owner, np.array(signatures), np.array(places)
