@@ -14,7 +14,7 @@ from aisle.llm.arrays import text_chunks
 from aisle.llm.pieces import load_pieces
 from aisle.llm.storage import stored
 
-COMMON = 200_000  # pre-tokens whose piece counts every Python worker holds
+COMMON = 200_000  # most pre-tokens whose piece counts every Python worker holds
 
 
 def _model(path: str) -> bytes:
@@ -72,11 +72,27 @@ def _piece_counts(docs: DataFrame, model) -> DataFrame:
     return stored(found.mapInArrow(count, "token string, n long, pieces long"), "piece-counts")
 
 
+def _common(counts: DataFrame, limit: int) -> DataFrame:
+    """The pre-tokens above the lowest frequency that at most ``limit`` of them reach.
+
+    Frequencies are counted in steps of a twentieth, so the table behind the choice has
+    some hundred rows and no task sorts pre-tokens.
+    """
+    step = F.floor(F.log(F.col("n").cast("double")) * 20)
+    kept, least = 0, None
+    for r in sorted(counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("tokens")).collect(), reverse=True):
+        kept += r.tokens
+        if kept > limit:
+            break
+        least = r.step
+    return counts.filter(step >= least if least is not None else F.lit(False))
+
+
 def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Count the tokens of each whole text without encoding it.
 
     Each distinct pre-token of the corpus is encoded once. The piece counts of the
-    ``COMMON`` most frequent ones are summed where the text is read; the others are
+    most frequent ones, at most ``COMMON``, are summed where the text is read; the others are
     joined to the table of all pre-tokens by their frequency in each document.
 
     Returns ``id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for each row of ``docs``. A
@@ -85,7 +101,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     model = docs.sparkSession.sparkContext.broadcast(_model(model_path))
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     counts = _piece_counts(source, model)
-    top = counts.orderBy(F.desc("n"), "token").limit(COMMON).select("token", "pieces").toArrow()
+    top = _common(counts, COMMON).select("token", "pieces").toArrow()
     common = docs.sparkSession.sparkContext.broadcast(dict(zip(top["token"].to_pylist(), top["pieces"].to_pylist())))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
