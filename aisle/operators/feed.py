@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisle.functions.columns import MICROS_PER_HOUR, hour_of_day, utc_date, utc_hour
+from aisle.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, hour_of_day, utc_date, utc_hour
 from aisle.operators.sales import DEFAULT_EXCLUDED, valid_sales
 
 UTC = dt.timezone.utc
@@ -86,6 +86,44 @@ def current_day_sales(feed: DataFrame, stores: DataFrame, as_of=DEFAULT_AS_OF, g
         seen.select(F.max("load_timestamp")).scalar().alias("data_current_until"))
 
 
+def sales_restatement(feed: DataFrame, refresh_hours=(6, 12), excluded_stores=DEFAULT_EXCLUDED) -> DataFrame:
+    """How far a day's sales, as shown at the next day's refreshes, changed later.
+
+    A copy of a sale is what a refresh shows if it landed before the refresh and the
+    sale's next copy did not. One pass over each sale's copies in order of arrival thus
+    gives every refresh and the final state, without joining refreshes to copies. Sales
+    that had not landed at all by the refresh make up ``late_gmv``; what else changed is
+    ``corrected_gmv``. A copy without an event time belongs to no day.
+    """
+    copies = Window.partitionBy("transaction_id").orderBy(F.col("load_timestamp").asc_nulls_first(),
+                                                          *[F.col(c).asc_nulls_first() for c in TIE_BREAK])
+    sale = Window.partitionBy("transaction_id")
+    landed, following = F.col("load_timestamp"), F.col("_next")
+    versions = (feed.withColumn("_next", F.lead("load_timestamp").over(copies))
+                .withColumn("_final", F.lead(F.lit(True)).over(copies).isNull())
+                .withColumn("_first", F.min("load_timestamp").over(sale)))
+
+    def at(hour: int) -> F.Column:
+        refresh = F.timestamp_micros((F.unix_date("sale_date").cast("long") + 1) * MICROS_PER_DAY + hour * MICROS_PER_HOUR)
+        shown = F.coalesce((landed < refresh) & (F.col("_final") | (following >= refresh)), F.lit(False))
+        return F.struct(refresh.alias("refresh_at"), shown.alias("shown"),
+                        (F.col("_final") & ~F.coalesce(F.col("_first") < refresh, F.lit(False))).alias("late"))
+
+    def gmv(condition) -> F.Column:
+        return F.sum(F.when(condition, F.col("total_amount")).otherwise(0)).cast("decimal(28,2)")
+
+    refreshes = F.array(*map(at, refresh_hours))
+    per_refresh = (valid_sales(versions, excluded_stores).withColumn("sale_date", utc_date("event_ts"))
+                   .filter(F.col("sale_date").isNotNull())
+                   .select("store_id", "sale_date", "total_amount", "_final", refreshes.alias("_refreshes"))
+                   .filter(F.col("_final") | F.exists("_refreshes", lambda r: r.shown))
+                   .select("store_id", "sale_date", "total_amount", "_final", F.inline("_refreshes"))
+                   .groupBy("store_id", "sale_date", "refresh_at")
+                   .agg(gmv(F.col("shown")).alias("gmv_shown"), gmv(F.col("_final")).alias("gmv_final"),
+                        gmv(F.col("late")).alias("late_gmv")))
+    return per_refresh.withColumn("corrected_gmv", (F.col("gmv_final") - F.col("gmv_shown") - F.col("late_gmv")).cast("decimal(28,2)"))
+
+
 def data_freshness(feed: DataFrame, as_of=DEFAULT_AS_OF, grace=GRACE) -> DataFrame:
     """The data-current-until time: latest arrival among settled copies, and their count."""
     cut = _ts(as_of) - _hours(grace)

@@ -27,6 +27,30 @@ SELECT transaction_id, store_id, customer_id, event_ts, total_amount, payment_me
 FROM r WHERE rn = 1
 """
 
+SALES_RESTATEMENT_SQL = """
+WITH f AS (SELECT *, CAST(timezone('UTC', event_ts) AS DATE) AS d FROM pos_feed),
+days AS (SELECT DISTINCT d, timezone('UTC', d + INTERVAL 1 DAY + h * INTERVAL 1 HOUR) AS refresh_at
+         FROM f, (VALUES (6), (12)) AS hours(h) WHERE d IS NOT NULL),
+seen AS (SELECT days.d AS day, refresh_at, f.* FROM days JOIN f ON load_timestamp < refresh_at
+         QUALIFY row_number() OVER (PARTITION BY refresh_at, transaction_id ORDER BY load_timestamp DESC, {tie}) = 1),
+last AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY load_timestamp DESC NULLS LAST, {tie}) = 1),
+parts AS (
+  SELECT store_id, d, refresh_at, status, total_amount, total_amount AS shown, 0 AS final, 0 AS late FROM seen WHERE d = day
+  UNION ALL
+  SELECT l.store_id, l.d, days.refresh_at, l.status, l.total_amount, 0, l.total_amount,
+         CASE WHEN s.transaction_id IS NULL THEN l.total_amount ELSE 0 END
+  FROM last l JOIN days ON l.d = days.d
+  LEFT JOIN seen s ON s.refresh_at = days.refresh_at AND s.transaction_id IS NOT DISTINCT FROM l.transaction_id),
+sums AS (SELECT store_id, d, refresh_at, SUM(shown) AS shown, SUM(final) AS final, SUM(late) AS late FROM parts
+         WHERE total_amount > 0 AND status = 'COMPLETED' AND store_id IS DISTINCT FROM 'TIENDA_037' GROUP BY ALL),
+keys AS (SELECT DISTINCT store_id, d FROM sums)
+SELECT k.store_id, k.d AS sale_date, days.refresh_at, COALESCE(shown, 0) AS gmv_shown, COALESCE(final, 0) AS gmv_final,
+       COALESCE(late, 0) AS late_gmv, COALESCE(final - shown - late, 0) AS corrected_gmv
+FROM keys k JOIN days ON k.d = days.d
+LEFT JOIN sums s ON s.store_id IS NOT DISTINCT FROM k.store_id AND s.refresh_at = days.refresh_at
+""".replace("{tie}", ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "store_id", "customer_id", "event_ts", "total_amount", "payment_method", "loyalty_card", "status", "source_file")))
+
 DATA_FRESHNESS_SQL = """
 SELECT TIMESTAMPTZ '2025-07-28 12:00:00+00' AS as_of, MAX(load_timestamp) AS data_current_until,
        CAST(COUNT(*) AS BIGINT) AS settled_rows

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisle.operators import audit, feed, governance, model, sales
-from aisle.session import run_dir
+from aisle.session import private_dir, run_dir
 from aisle.sources.sinks import write_partitioned
 from aisle.sources.table_set import TableSet
 from aisle.sources.tables import read_table, read_tables
@@ -57,6 +57,11 @@ def run_store_feed_monitor(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/alerts")
 
 
+def run_sales_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    (f,) = _t(spark, folder, "pos_feed")
+    return feed.sales_restatement(f)
+
+
 def run_hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly sales per store from the feed's first copies, computed in one batch."""
     (f,) = _t(spark, folder, "pos_feed")
@@ -101,9 +106,12 @@ def run_pseudonymize_customers(spark: SparkSession, folder: str, salt: str = "",
 
 def run_customer_mapping(spark: SparkSession, folder: str, salt: str = "",
                          restricted_dir: str | None = None) -> DataFrame:
-    """Write the digest-to-id table to restricted storage and return it as written."""
+    """Write the digest-to-id table to restricted storage and return it as written.
+
+    Without ``restricted_dir`` it goes to a new folder that only its owner can open.
+    """
     (tx,) = _t(spark, folder, "tx_headers")
-    path = f"{restricted_dir or run_dir(spark, 'restricted')}/customer_mapping"
+    path = f"{restricted_dir or private_dir(spark, 'restricted')}/customer_mapping"
     governance.customer_mapping(tx, salt).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -55,3 +55,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def private_dir(spark: SparkSession, name: str) -> str:
+    """Like ``run_dir``, but made at once and open to its owner only."""
+    hadoop, folder = spark._jvm.org.apache.hadoop.fs, run_dir(spark, name)
+    path = hadoop.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(path)
+    files.setPermission(path, hadoop.permission.FsPermission("700"))
+    return folder

@@ -1,6 +1,7 @@
 """Landing-feed, merge and governance operators against their SQL statements, plus laws and bounds."""
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
@@ -18,6 +19,7 @@ from tests.conftest import assert_same_rows, data_dir, duck_for
 CASES = [
     ("hourly_sales", j.run_hourly_sales, feed_sql.HOURLY_SALES_SQL, ["store_id", "hour_start"]),
     ("settled_sales", j.run_settled_sales, feed_sql.SETTLED_SALES_SQL, ["transaction_id"]),
+    ("sales_restatement", j.run_sales_restatement, feed_sql.SALES_RESTATEMENT_SQL, ["store_id", "sale_date", "refresh_at"]),
     ("data_freshness", j.run_data_freshness, feed_sql.DATA_FRESHNESS_SQL, None),
     ("hourly_expected_volume", j.run_hourly_expected_volume, feed_sql.HOURLY_EXPECTED_VOLUME_SQL,
      ["store_id", "hour_start"]),
@@ -41,6 +43,24 @@ def test_matches_sql(spark, dataset, name, job, sql, key):
     assert_same_rows(got, exp, key=key, label=f"{name}@{dataset}")
 
 
+def test_restatement_of_late_and_corrected_sales(spark):
+    # Sales made up for the test; all happened at noon of July 1.
+    def copy(sale, amount, landed, status="COMPLETED"):
+        return (sale, "S1", None, dt.datetime(2025, 7, 1, 12, tzinfo=dt.timezone.utc), Decimal(amount), "CASH", False, status,
+                dt.datetime(2025, 7, *landed, tzinfo=dt.timezone.utc), "f")
+
+    rows = [copy("on time", 10, (1, 13)), copy("on time", 10, (1, 13)),
+            copy("corrected", 20, (1, 13)), copy("corrected", 25, (2, 8)), copy("late", 40, (2, 6)),
+            copy("returned", 80, (1, 13)), copy("returned", 80, (3, 1), "RETURNED")]
+    found = feed.sales_restatement(spark.createDataFrame(rows, SCHEMAS["pos_feed"])).orderBy("refresh_at").collect()
+    assert [(r.refresh_at.hour, *map(int, r[3:])) for r in found] == [(6, 110, 75, 40, -75), (12, 155, 75, 0, -80)]
+
+
+def test_customer_mapping_is_open_to_its_owner_only(spark):
+    written = j.run_customer_mapping(spark, data_dir("odd")).inputFiles()[0].removeprefix("file:").replace("///", "/")
+    assert os.stat(os.path.dirname(os.path.dirname(written))).st_mode & 0o777 == 0o700
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 def test_approx_distinct_within_five_percent(spark, dataset):
     got = j.run_approx_monthly_active_loyal(spark, data_dir(dataset))
