@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from aisle.functions import from_cents, is_blank, line_cents, money_sum, round_div
+from aisle.functions import cents, from_cents, is_blank, line_cents, round_div
 from aisle.operators.sales import valid_sales
 
 UNKNOWN_CUSTOMER = "CUST_00000"
@@ -76,22 +76,34 @@ def fill_unknown_customer(tx: DataFrame, sentinel: str = UNKNOWN_CUSTOMER) -> Da
     return tx.select(*[filled.alias(c) if c == "customer_id" else F.col(c) for c in tx.columns])
 
 
+ROWS_PER_TASK = 1_000_000
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt by key to tasks of about ``ROWS_PER_TASK`` rows, for grouping by keys that seldom repeat.
+
+    Such groups are as many as the rows, so a task needs memory for all the rows it
+    reads. Their number per task stays the same here, however large the table is.
+    """
+    return df.repartition(df.count() // ROWS_PER_TASK + 1, *keys)
+
+
 def header_line_totals(tx: DataFrame, lines: DataFrame) -> DataFrame:
     """Per transaction id: header total, line total and promo flag, from either side.
 
-    Both sides are summed by ``transaction_id`` before a full outer join on it,
-    so the join reuses the aggregation's partitioning and sees one row per id.
+    Headers and lines are grouped together, in one shuffle and without a join. A
+    header without an id and a line without one are not taken for the same sale.
     """
-    heads = tx.groupBy("transaction_id").agg(money_sum("total_amount", 18).alias("header_total"))
-    lsum = lines.groupBy("transaction_id").agg(
-        from_cents(F.sum(line_cents()), 38).alias("line_total"),
-        F.max(F.coalesce("was_on_promo", F.lit(False))).alias("has_promo"),
-        F.count(F.lit(1)).alias("line_rows"))
-    return (heads.withColumn("in_headers", F.lit(True))
-            .join(lsum.withColumn("in_lines", F.lit(True)), "transaction_id", "full")
-            .withColumn("in_headers", F.coalesce("in_headers", F.lit(False)))
-            .withColumn("in_lines", F.coalesce("in_lines", F.lit(False)))
-            .withColumn("has_promo", F.coalesce("has_promo", F.lit(False))))
+    heads = tx.select("transaction_id", F.lit(True).alias("is_head"), cents("total_amount").alias("head_cents"),
+                      F.lit(None).cast("long").alias("line_cents"), F.lit(False).alias("promo"))
+    items = lines.select("transaction_id", F.lit(False).alias("is_head"), F.lit(None).cast("long").alias("head_cents"),
+                         line_cents().alias("line_cents"), F.coalesce("was_on_promo", F.lit(False)).alias("promo"))
+    per_id = spread_by(heads.unionByName(items), "transaction_id").groupBy(
+        "transaction_id", F.when(F.col("transaction_id").isNull(), F.col("is_head")).alias("side")).agg(
+        F.sum("head_cents").alias("head_cents"), F.sum("line_cents").alias("line_cents"), F.max("promo").alias("has_promo"),
+        F.max("is_head").alias("in_headers"), (~F.min("is_head")).alias("in_lines"))
+    return per_id.select("transaction_id", from_cents("head_cents", 18).alias("header_total"), "in_headers",
+                         from_cents("line_cents", 38).alias("line_total"), "has_promo", "in_lines")
 
 
 def _mismatch(t: DataFrame, tolerance=0) -> F.Column:

@@ -116,3 +116,16 @@ def test_profiles_count_columns_as_stored(spark, tmp_path):
 def test_pre_opening_check_counts_stores(spark):
     report = audits.run_audit_report(spark, data_dir("sf0.01")).where("check_name = 'pre_opening_sale'").first()
     assert report.affected_rows == audits.run_pre_opening_sales(spark, data_dir("sf0.01")).count()
+
+
+def test_tasks_group_a_fixed_number_of_rows(spark, monkeypatch):
+    """Sales with one line each, one without lines, lines without a sale, and one row without an id on each side."""
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 50)
+    tx = spark.range(400).selectExpr("nullif(concat('T', id), 'T7') AS transaction_id", "cast(5 AS decimal(18,2)) AS total_amount")
+    lines = spark.range(1, 401).selectExpr("nullif(concat('T', id), 'T7') AS transaction_id", "1 AS quantity",
+                                           "cast(if(id = 9, 4, 5) AS decimal(18,2)) AS unit_price", "id = 9 AS was_on_promo")
+    totals = audit.header_line_totals(tx, lines)
+    assert totals.rdd.getNumPartitions() == 17  # for 800 rows
+    found = {(r.transaction_id, r.difference, r.has_promo, r.in_headers, r.in_lines) for r in audit.amount_mismatches(tx, lines).collect()}
+    assert found == {("T9", 1, True, True, True), ("T0", None, False, True, False), ("T400", None, False, False, True),
+                     (None, None, False, True, False), (None, None, False, False, True)}
