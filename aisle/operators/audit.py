@@ -299,8 +299,8 @@ def audit_findings(tx: DataFrame, lines: DataFrame, stores: DataFrame, products:
     return {
         "missing_customer": tx.filter(is_blank("customer_id")),
         "amount_mismatch": t.filter(_mismatch(t)),
-        "duplicate_header_id": tx.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("rows"))
-                                 .filter(F.col("rows") > 1),
+        "duplicate_header_id": spread_by(tx.select("transaction_id"), "transaction_id")
+                                 .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1),
         "invalid_amount": tx.filter(F.col("total_amount") <= 0),
         "orphan_vendor": products.join(vendors.select("vendor_id").distinct(), "vendor_id", "left_anti"),
         "orphan_store": tx.join(stores.select("store_id").distinct(), "store_id", "left_anti"),
