@@ -135,7 +135,7 @@ def amount_mismatches(tx: DataFrame, lines: DataFrame, tolerance=0) -> DataFrame
 def key_uniqueness(df: DataFrame, keys, table_name: str) -> DataFrame:
     """Rows against distinct key tuples (NULLs equal), and keys seen more than once."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = spread_by(df.select(*keys), *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(F.col("_n") > 1).alias("repeated_keys"),

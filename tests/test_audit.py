@@ -129,3 +129,4 @@ def test_tasks_group_a_fixed_number_of_rows(spark, monkeypatch):
     found = {(r.transaction_id, r.difference, r.has_promo, r.in_headers, r.in_lines) for r in audit.amount_mismatches(tx, lines).collect()}
     assert found == {("T9", 1, True, True, True), ("T0", None, False, True, False), ("T400", None, False, False, True),
                      (None, None, False, True, False), (None, None, False, False, True)}
+    assert audit.key_uniqueness(tx, "transaction_id", "tx").first()[2:] == (400, 400, 0, True)
