@@ -130,3 +130,11 @@ def test_tasks_group_a_fixed_number_of_rows(spark, monkeypatch):
     assert found == {("T9", 1, True, True, True), ("T0", None, False, True, False), ("T400", None, False, False, True),
                      (None, None, False, True, False), (None, None, False, False, True)}
     assert audit.key_uniqueness(tx, "transaction_id", "tx").first()[2:] == (400, 400, 0, True)
+
+
+def test_totals_reconcile_whatever_the_number_of_tasks(spark, monkeypatch):
+    tx, lines = (spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet") for name in ("tx_headers", "tx_lines"))
+    whole = audit.reconcile_totals(tx, lines).collect()
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 500)
+    assert audit.header_line_totals(tx, lines).rdd.getNumPartitions() == (tx.count() + lines.count()) // 500 + 1
+    assert audit.reconcile_totals(tx, lines).collect() == whole
