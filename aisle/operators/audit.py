@@ -83,9 +83,12 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     """The rows dealt by key to tasks of about ``ROWS_PER_TASK`` rows, for grouping by keys that seldom repeat.
 
     Such groups are as many as the rows, so a task needs memory for all the rows it
-    reads. Their number per task stays the same here, however large the table is.
+    groups. Up to ``spark.shuffle.sort.bypassMergeThreshold`` tasks, rows are dealt
+    straight to one file for each; for more, a task would first hold all the rows that it
+    reads from the table. So larger tables give each task more rows, not more tasks.
     """
-    return df.repartition(df.count() // ROWS_PER_TASK + 1, *keys)
+    most = int(df.sparkSession.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return df.repartition(min(df.count() // ROWS_PER_TASK + 1, max(most, 1)), *keys)
 
 
 def header_line_totals(tx: DataFrame, lines: DataFrame) -> DataFrame:

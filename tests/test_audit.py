@@ -138,3 +138,10 @@ def test_totals_reconcile_whatever_the_number_of_tasks(spark, monkeypatch):
     monkeypatch.setattr(audit, "ROWS_PER_TASK", 500)
     assert audit.header_line_totals(tx, lines).rdd.getNumPartitions() == (tx.count() + lines.count()) // 500 + 1
     assert audit.reconcile_totals(tx, lines).collect() == whole
+
+
+def test_rows_are_dealt_without_holding_them(spark, monkeypatch):
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 1)
+    dealt = audit.spread_by(spark.range(1000), "id")
+    assert dealt.rdd.getNumPartitions() == 200  # with more, a task keeps all its rows in memory before it writes them
+    assert dealt.distinct().count() == 1000
